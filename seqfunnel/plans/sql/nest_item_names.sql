@@ -9,6 +9,6 @@ WITH ev AS (
       AND user_pseudo_id IS NOT NULL
 )
 SELECT u AS user_pseudo_id, make_timestamp(ts) AS event_ts, n AS event_name,
-       list_transform(list_sort(list_distinct(list(item) FILTER (WHERE item IS NOT NULL))),
-                      lambda x: {'item_name': x}) AS items
+       coalesce(list_transform(list_sort(list_distinct(list(item) FILTER (WHERE item IS NOT NULL))),
+                      lambda x: {'item_name': x}), []) AS items
 FROM ev GROUP BY u, ts, n
