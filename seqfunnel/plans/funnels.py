@@ -272,3 +272,18 @@ __all__ = [
     "ordered_session_funnel",
     "micros_to_ts",
 ]
+
+
+REPORT_SCHEMA = "item_name string, select_item bigint, view_item bigint, add_to_cart bigint, purchase bigint"
+
+
+def export_report_tsv(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Write the item funnel report as tab-separated text with a header and return the
+    folder read back. Without ``out_path`` a fresh folder under the shared checkpoint
+    folder is used."""
+    from seqfunnel.session import scratch_path
+    from seqfunnel.sources.report_io import read_report_tsv
+
+    path = out_path or scratch_path(spark, "item-funnel-report")
+    item_funnel(spark, data_dir, report_path=path)
+    return read_report_tsv(spark, path, REPORT_SCHEMA)

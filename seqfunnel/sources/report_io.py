@@ -19,6 +19,8 @@ TSV_OPTIONS = {
     "emptyValue": '""',
     "encoding": "UTF-8",
     "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 
