@@ -182,6 +182,12 @@ def match_attempts(labelled: DataFrame, seq_keys: Sequence[str],
     return out.withColumn("depth", depth.cast("int"))
 
 
+# Entry times are packed below the depth in one long so that the best attempt is a
+# max over fixed-width values, which Spark runs as a hash aggregation. Valid for event
+# times from 1970 up to 2112 (below 2**52 microseconds).
+_DEPTH_SHIFT = 1 << 52
+
+
 def keep_best(attempts: DataFrame, seq_keys: Sequence[str], n_steps: int = 4,
               carry: Sequence[str] = ()) -> DataFrame:
     """The deepest attempt per sequence; among equally deep ones the latest entry.
@@ -189,13 +195,19 @@ def keep_best(attempts: DataFrame, seq_keys: Sequence[str], n_steps: int = 4,
     A partial aggregation, so a sequence with very many attempts is reduced map-side.
     """
     seq_keys = list(seq_keys)
-    best = F.max(F.struct(F.col("depth"), *[F.col(f"_t{k}") for k in range(n_steps)],
-                          *[F.col(c) for c in carry]))
-    return (attempts.groupBy(*seq_keys).agg(best.alias("_b"))
-            .select(*seq_keys, *[F.col("_b")[f"_t{k}"].alias(f"_t{k}")
-                                 for k in range(n_steps)],
-                    *[F.col("_b")[c].alias(c) for c in carry],
-                    F.col("_b")["depth"].alias("depth")))
+    rank = (F.col("depth").cast("long") * F.lit(_DEPTH_SHIFT) + F.col("_t0")).alias("_key")
+    best = (attempts.select(*seq_keys, rank, *[F.col(f"_t{k}") for k in range(n_steps)], *carry)
+            .groupBy(*seq_keys)
+            .agg(F.max("_key").alias("_key"),
+                 *[F.max_by(F.col(f"_t{k}"), F.col("_key")).alias(f"_t{k}")
+                   for k in range(1, n_steps)],
+                 *[F.max_by(F.col(c), F.col("_key")).alias(c) for c in carry]))
+    return best.select(
+        *seq_keys,
+        (F.col("_key") % F.lit(_DEPTH_SHIFT)).alias("_t0"),
+        *[F.col(f"_t{k}") for k in range(1, n_steps)],
+        *carry,
+        F.shiftright(F.col("_key"), 52).cast("int").alias("depth"))
 
 
 def step_times(attempts: DataFrame, steps: Sequence[str] = STEPS) -> DataFrame:
