@@ -122,23 +122,33 @@ def next_step_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_step_features(events: DataFrame) -> DataFrame:
-    """Per (user, UTC day): step event counts, funnel depth reached that day, and the
-    label: whether the user purchases on a later day."""
+    """Per (user, UTC day): that day's step event counts and funnel depth, the user's
+    history up to that day (earlier active days, earlier purchase days), the days left
+    in the observed period, and the label: whether the user purchases on a later day.
+
+    History windows run over one row per user and day, so a group is at most the
+    number of days observed.
+    """
     ev = step_events(events).select(USER, DAY, NAME)
     counts = ev.groupBy(USER, DAY).agg(
         *[F.count(F.when(F.col(NAME) == s, 1)).cast("double").alias(f"n_{s}") for s in STEPS])
     best = keep_best(cross_item_attempts(events), DAY_SEQ).select(
         *DAY_SEQ, F.col("depth").cast("double").alias("depth"))
-    last_purchase = (ev.where(F.col(NAME) == "purchase").groupBy(USER)
-                     .agg(F.max(DAY).alias("_last_purchase")))
-    return (counts.join(best, DAY_SEQ, "left").join(last_purchase, USER, "left")
+    # One scalar: the last day with step events.
+    last_day = ev.agg(F.max(DAY)).first()[0]
+    history = Window.partitionBy(USER).orderBy(DAY)
+    earlier = history.rowsBetween(Window.unboundedPreceding, -1)
+    later = history.rowsBetween(1, Window.unboundedFollowing)
+    bought = (F.col("n_purchase") > 0).cast("double")
+    return (counts.join(best, DAY_SEQ, "left")
             .withColumn("depth", F.coalesce("depth", F.lit(0.0)))
-            .withColumn("label", F.coalesce((F.col("_last_purchase") > F.col(DAY))
-                                            .cast("double"), F.lit(0.0)))
-            .drop("_last_purchase"))
+            .withColumn("prior_days", (F.row_number().over(history) - 1).cast("double"))
+            .withColumn("prior_purchase_days", F.coalesce(F.sum(bought).over(earlier), F.lit(0.0)))
+            .withColumn("days_left", F.datediff(F.lit(last_day), F.col(DAY)).cast("double"))
+            .withColumn("label", F.coalesce(F.max(bought).over(later), F.lit(0.0))))
 
 
-FEATURES = [f"n_{s}" for s in STEPS] + ["depth"]
+FEATURES = [f"n_{s}" for s in STEPS] + ["depth", "prior_days", "prior_purchase_days", "days_left"]
 
 
 def fit_propensity(features: DataFrame):

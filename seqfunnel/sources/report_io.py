@@ -8,7 +8,8 @@ two stay apart when the folder is read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 TSV_OPTIONS = {
     "sep": "\t",
@@ -34,8 +35,17 @@ def write_report_tsv(report: DataFrame, path: str) -> None:
      .options(**TSV_OPTIONS).csv(path))
 
 
+# Stands in for a quoted empty field while reading; the parser would otherwise return
+# the same value for it as for a NULL (an unquoted empty field).
+_EMPTY_MARK = "\u0000"
+
+
 def read_report_tsv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read a report folder written by :func:`write_report_tsv`."""
-    return (spark.read.schema(schema).options(**TSV_OPTIONS)
-            .option("multiLine", "true").option("emptyValue", "")
-            .csv(path))
+    raw = (spark.read.schema(schema).options(**TSV_OPTIONS)
+           .option("multiLine", "true").option("emptyValue", _EMPTY_MARK)
+           .csv(path))
+    return raw.select(*[
+        F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, StringType) else F.col(f.name)
+        for f in raw.schema.fields])
