@@ -24,10 +24,29 @@ def quarantine_reason() -> F.Column:
             .when(F.col("event_name") == "", F.lit("empty event_name")))
 
 
-def split_bad_rows(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+def files_per_shard(spark: SparkSession) -> int:
+    """Files written per shard: an eighth of the shuffle partitions, at least one, so
+    the layout grows with the cluster's configured parallelism."""
+    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")) // 8)
+
+
+def distinct_by_shard(df: DataFrame, n_files: int) -> DataFrame:
+    """Each distinct row once, hash-partitioned by (shard, row hash mod ``n_files``).
+
+    One shuffle serves both the deduplication and the file layout: equal rows share a
+    hash, so they meet in one task, and each task then writes few shard folders. A very
+    large shard is spread over ``n_files`` tasks instead of one.
+    """
+    cols = df.columns
+    salted = df.withColumn("_salt", F.pmod(F.xxhash64(*cols), F.lit(n_files)))
+    return (salted.repartition(SHARD, "_salt")
+            .dropDuplicates([*cols, "_salt"]).drop("_salt"))
+
+
+def split_bad_rows(raw: DataFrame, n_files: int = 1) -> tuple[DataFrame, DataFrame]:
     """(good rows, each distinct row once; bad rows with a ``reason`` column)."""
     flagged = raw.withColumn("reason", quarantine_reason())
-    good = flagged.where(F.col("reason").isNull()).drop("reason").dropDuplicates()
+    good = distinct_by_shard(flagged.where(F.col("reason").isNull()).drop("reason"), n_files)
     bad = flagged.where(F.col("reason").isNotNull())
     return good, bad
 
@@ -48,7 +67,7 @@ def ingest_shards(spark: SparkSession, source: str, clean_path: str,
     """Load raw export shards from ``source`` into a clean, deduplicated table partitioned
     by shard, sending unusable rows with a reason to a quarantine table."""
     raw = spark.read.schema(SHOP_EVENTS_SCHEMA).parquet(source).select(*EVENT_COLUMNS)
-    good, bad = split_bad_rows(raw)
+    good, bad = split_bad_rows(raw, files_per_shard(spark))
     write_shards(good, clean_path)
     write_shards(bad, quarantine_path)
     return read_store(spark, clean_path)
@@ -58,4 +77,6 @@ def merge_delivery(delivery: DataFrame, store_path: str) -> None:
     """Merge one delivery: every stored row of each delivered shard is replaced by the
     delivered rows, exact repeats collapsed. Merging the same delivery again changes
     nothing."""
-    write_shards(delivery.select(*EVENT_COLUMNS).dropDuplicates(), store_path)
+    spark = delivery.sparkSession
+    write_shards(distinct_by_shard(delivery.select(*EVENT_COLUMNS), files_per_shard(spark)),
+                 store_path)
