@@ -38,10 +38,13 @@ def time_bucket(micros: str | Column, bucket_seconds: int) -> Column:
     """Index of the fixed-width time slice holding an instant.
 
     Ordered scans split every sequence into these slices so that one very busy client
-    never has to be sorted by a single task.
+    never has to be sorted by a single task. The column is declared non-nullable (a row
+    without a time, which scans leave out beforehand, would fall in slice 0), so joins
+    on it infer no extra filter and both branches of a scan share one shuffle.
     """
     width = int(bucket_seconds) * MICROS_PER_SECOND
-    return F.floor(_c(micros) / F.lit(width)).cast("bigint")
+    return F.coalesce(F.floor(_c(micros) / F.lit(width)).cast("bigint"),
+                      F.lit(0).cast("bigint"))
 
 
 def local_wall_clock(micros: str | Column, zone: Column) -> Column:

@@ -88,14 +88,16 @@ def prepare_runs(rows: DataFrame, seq_keys: Sequence[str], tie_keys: Sequence[st
     Rows equal on ``dedupe_on`` collapse to one; columns in ``keep_min`` keep their
     smallest value among the collapsed rows.
 
-    Adds ``prev_event_name`` and ``run_id`` (0 for a sequence's first run).
+    Rows without a user or a time belong to no sequence and are left out. Adds
+    ``prev_event_name`` and ``run_id`` (0 for a sequence's first run).
     """
     if ties not in ("drop", "priority"):
         raise ValueError("ties must be 'drop' or 'priority'")
     seq_keys, tie_keys = list(seq_keys), list(tie_keys)
     dedupe_on = list(dedupe_on) if dedupe_on is not None else list(
         dict.fromkeys([*seq_keys, *tie_keys, TS, NAME]))
-    x = (rows.withColumn(BUCKET, time_bucket(TS, bucket_seconds))
+    x = (rows.where(F.col(USER).isNotNull() & F.col(TS).isNotNull())
+         .withColumn(BUCKET, time_bucket(TS, bucket_seconds))
          .repartition(USER, BUCKET))
     if keep_min:
         x = x.groupBy(*dedupe_on, BUCKET).agg(*[F.min(c).alias(c) for c in keep_min])
@@ -105,7 +107,7 @@ def prepare_runs(rows: DataFrame, seq_keys: Sequence[str], tie_keys: Sequence[st
     if ties == "drop":
         x = drop_ambiguous(x, tie_keys, wildcard)
     return segment_sequence(x, seq_keys, [TS, RANK], BUCKET, NAME, name_changes,
-                            "prev_event_name", "run_id")
+                            "prev_event_name", "run_id", not_null=[USER])
 
 
 def ambiguity_flags(rows: DataFrame, tie_keys: Sequence[str],

@@ -27,13 +27,21 @@ BreakRule = Callable[[Column, Column], Column]
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str],
-                   how: str = "inner") -> DataFrame:
-    """Equi-join on columns that may hold NULL, treating NULL as equal to NULL."""
+                   how: str = "inner", exact: Sequence[str] = ()) -> DataFrame:
+    """Equi-join on columns that may hold NULL, treating NULL as equal to NULL.
+
+    Columns in ``exact`` hold no NULL and are compared with plain equality, so they stay
+    bare join keys: a left side already hash-partitioned on them (the rows of an ordered
+    scan, partitioned by user and time slice) is joined without another shuffle, as the
+    session allows co-partitioning on a subset of the join keys
+    (``spark.sql.requireAllClusterKeysForCoPartition=false``).
+    """
     renamed = right.select(
         *[F.col(c).alias(f"__r_{c}") for c in on],
         *[F.col(c) for c in right.columns if c not in on],
     )
-    cond = [left[c].eqNullSafe(renamed[f"__r_{c}"]) for c in on]
+    cond = [left[c] == renamed[f"__r_{c}"] if c in exact
+            else left[c].eqNullSafe(renamed[f"__r_{c}"]) for c in on]
     return left.join(renamed, cond, how).drop(*[f"__r_{c}" for c in on])
 
 
@@ -54,13 +62,17 @@ def idle_gap(max_gap_micros: int) -> BreakRule:
 def segment_sequence(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                      bucket: str, value: str, breaks: BreakRule,
                      prev_col: str, segment_col: str,
-                     range_by: str | None = None) -> DataFrame:
+                     range_by: str | None = None,
+                     not_null: Sequence[str] = ()) -> DataFrame:
     """Add the previous row's ``value`` and a running count of breaks per sequence.
 
     ``breaks(prev_value, value)`` says whether a row starts a new segment; the segment
     number of a row counts the breaks at or before it. With ``range_by`` set, rows that
     share that column's value (an instant) count every break among them, so tied rows
     share one segment number; otherwise the count runs row by row in ``order``.
+
+    ``bucket`` must hold no NULL; ``not_null`` names the keys known to hold none (such
+    as the user), which lets the summaries be joined back without reshuffling the rows.
     """
     keys = list(keys)
     local = Window.partitionBy(*keys, bucket).orderBy(*[F.col(c) for c in order])
@@ -94,7 +106,7 @@ def segment_sequence(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                    .over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
         + F.col("__bc"))
     joined = join_null_safe(rows, summary.select(*keys, bucket, "__pl", "__base"),
-                            keys + [bucket])
+                            keys + [bucket], exact=[*not_null, bucket])
     return (joined
             .withColumn(prev_col, F.when(F.col("__first"), F.col("__pl"))
                         .otherwise(F.col("__lp")))
@@ -103,9 +115,9 @@ def segment_sequence(df: DataFrame, keys: Sequence[str], order: Sequence[str],
 
 
 def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: str,
-                out: str) -> DataFrame:
+                out: str, not_null: Sequence[str] = ()) -> DataFrame:
     """Number the rows of each sequence 1, 2, ... in ``order`` (a distributed
-    ``row_number``)."""
+    ``row_number``). ``bucket`` and ``not_null`` as in :func:`segment_sequence`."""
     keys = list(keys)
     local = Window.partitionBy(*keys, bucket).orderBy(*[F.col(c) for c in order])
     rows = df.withColumn("__rn", F.row_number().over(local))
@@ -114,15 +126,18 @@ def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket
     summary = summary.withColumn(
         "__base", F.coalesce(F.sum("__n").over(
             across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    joined = join_null_safe(rows, summary.select(*keys, bucket, "__base"), keys + [bucket])
+    joined = join_null_safe(rows, summary.select(*keys, bucket, "__base"), keys + [bucket],
+                            exact=[*not_null, bucket])
     return (joined.withColumn(out, (F.col("__base") + F.col("__rn")).cast("bigint"))
             .drop("__rn", "__base"))
 
 
 def next_values(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: str,
-                cols: Sequence[str], prefix: str = "next_") -> DataFrame:
+                cols: Sequence[str], prefix: str = "next_",
+                not_null: Sequence[str] = ()) -> DataFrame:
     """Add the next row's value of each column in ``cols`` (NULL on a sequence's last
-    row), as ``prefix + name`` (a distributed ``lead``)."""
+    row), as ``prefix + name`` (a distributed ``lead``). ``bucket`` and ``not_null`` as
+    in :func:`segment_sequence`."""
     keys = list(keys)
     local = Window.partitionBy(*keys, bucket).orderBy(*[F.col(c) for c in order])
     rows = df.withColumn("__last", F.lead(F.lit(1)).over(local).isNull())
@@ -133,7 +148,8 @@ def next_values(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket
         F.min_by(F.struct(*[F.col(c).alias(c) for c in cols]), order_key).alias("__fv"))
     across = Window.partitionBy(*keys).orderBy(bucket)
     summary = summary.withColumn("__nf", F.lead("__fv").over(across))
-    joined = join_null_safe(rows, summary.select(*keys, bucket, "__nf"), keys + [bucket])
+    joined = join_null_safe(rows, summary.select(*keys, bucket, "__nf"), keys + [bucket],
+                            exact=[*not_null, bucket])
     for c in cols:
         joined = joined.withColumn(
             f"{prefix}{c}",

@@ -22,8 +22,9 @@ DAY = "event_day"
 
 
 def distinct_user_events(events: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
-    """Distinct (user, time, name, day) with a user, hash-partitioned by (user, bucket)."""
-    return (events.where(F.col(USER).isNotNull())
+    """Distinct (user, time, name, day) with a user and a time, hash-partitioned by
+    (user, bucket)."""
+    return (events.where(F.col(USER).isNotNull() & F.col(TS).isNotNull())
             .select(USER, TS, NAME, utc_day(TS).alias(DAY))
             .withColumn(BUCKET, time_bucket(TS, bucket_seconds))
             .repartition(USER, BUCKET)
@@ -34,7 +35,7 @@ def run_table(events: DataFrame) -> DataFrame:
     """One row per run (user, day, name, run_id) with start, end and duration."""
     rows = distinct_user_events(events)
     labelled = segment_sequence(rows, [USER, DAY], [TS, NAME], BUCKET, NAME, name_changes,
-                                "_prev", "run_id", range_by=TS)
+                                "_prev", "run_id", range_by=TS, not_null=[USER, DAY])
     runs = labelled.groupBy(USER, DAY, NAME, "run_id").agg(
         F.min(TS).alias("_start"), F.max(TS).alias("_end"))
     return runs.withColumn("duration_seconds", seconds_between("_start", "_end"))
@@ -87,7 +88,7 @@ def approx_run_duration_quantiles(spark: SparkSession, data_dir: str,
 def event_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per event: time of and whole seconds to the user's next event that day."""
     rows = distinct_user_events(read_events(spark, data_dir))
-    nxt = next_values(rows, [USER, DAY], [TS, NAME], BUCKET, [TS])
+    nxt = next_values(rows, [USER, DAY], [TS, NAME], BUCKET, [TS], not_null=[USER, DAY])
     return nxt.select(USER, micros_to_ts(TS).alias("event_ts"), NAME, DAY,
                       micros_to_ts("next_event_timestamp").alias("next_ts"),
                       seconds_between(TS, "next_event_timestamp").alias("gap_seconds"))

@@ -170,7 +170,7 @@ def events_by_priority(spark: SparkSession, data_dir: str,
             .repartition(USER, BUCKET)
             .dropDuplicates([USER, BUCKET, TS, NAME])
             .withColumn("_rank", step_rank(NAME)))
-    numbered = number_rows(rows, [USER], [TS, "_rank"], BUCKET, "n")
+    numbered = number_rows(rows, [USER], [TS, "_rank"], BUCKET, "n", not_null=[USER])
     return numbered.select(USER, micros_to_ts(TS).alias("event_ts"), NAME, "n")
 
 

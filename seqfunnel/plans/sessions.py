@@ -130,13 +130,13 @@ def sessionize(events: DataFrame, max_gap_micros: int = THIRTY_MINUTES_MICROS,
 
     Uses the two-level scan, so one very busy client is split over many tasks.
     """
-    rows = (events.where(F.col(USER).isNotNull())
+    rows = (events.where(F.col(USER).isNotNull() & F.col(TS).isNotNull())
             .select(USER, TS, NAME, session_id().alias(SID))
             .withColumn(BUCKET, time_bucket(TS, bucket_seconds))
             .repartition(USER, BUCKET)
             .dropDuplicates([USER, BUCKET, TS, NAME, SID]))
     return segment_sequence(rows, [USER], [TS], BUCKET, TS, idle_gap(max_gap_micros),
-                            "_prev_ts", "session_index").drop("_prev_ts")
+                            "_prev_ts", "session_index", not_null=[USER]).drop("_prev_ts")
 
 
 def sessionize_by_inactivity(spark: SparkSession, data_dir: str,
