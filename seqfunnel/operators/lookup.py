@@ -20,12 +20,14 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
 
 
 def with_country_zone(events: DataFrame, zones: DataFrame, default_zone: str = "UTC",
-                      max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+                      max_rows: int = BROADCAST_MAX_ROWS, region: bool = False) -> DataFrame:
     """Add ``time_zone``: the zone of the event's ``geo.country`` (exact name match),
-    else ``default_zone``."""
-    lookup = broadcast_if_small(
-        zones.select(F.col("country").alias("__country"), F.col("time_zone").alias("__zone")),
-        max_rows)
+    else ``default_zone``. With ``region`` also add ``region_group``, NULL for countries
+    the lookup lacks."""
+    cols = [F.col("country").alias("__country"), F.col("time_zone").alias("__zone")]
+    if region:
+        cols.append(F.col("region_group"))
+    lookup = broadcast_if_small(zones.select(*cols), max_rows)
     joined = (events.withColumn("__country", F.col("geo.country"))
               .join(lookup, "__country", "left"))
     return (joined.withColumn("time_zone", F.coalesce(F.col("__zone"), F.lit(default_zone)))

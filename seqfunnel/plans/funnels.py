@@ -112,6 +112,27 @@ def local_day_item_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_steps(best, [ITEM])
 
 
+def region_daily_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Item funnel per region group, local day and item.
+
+    Sequences are those of :func:`local_day_item_funnel` (user, item, local day); each
+    kept attempt is counted under the region group of its entry (select) event, NULL
+    when the country is missing from the zone lookup. Summed over regions and days the
+    counts equal the local-day item funnel.
+    """
+    events = with_country_zone(read_events(spark, data_dir), read_country_zones(spark, data_dir),
+                               region=True)
+    rows = item_events(events, day=local_day(TS, F.col("time_zone")),
+                       extra=[F.col("region_group")])
+    labelled = prepare_runs(rows, ITEM_SEQ, [USER, ITEM], STEPS, "drop", wildcard=ITEM,
+                            dedupe_on=[USER, TS, "event_name", DAY, ITEM],
+                            keep_min=["region_group"])
+    attempts = match_attempts(labelled, ITEM_SEQ, STEPS, gate=[ITEM], carry=["region_group"])
+    best = keep_best(attempts, ITEM_SEQ, len(STEPS), carry=["region_group"])
+    return count_steps(best.withColumnRenamed(DAY, "local_day"),
+                       ["region_group", "local_day", ITEM])
+
+
 def clean_name_item_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Item funnel after merging escaped and spaced variants of product names."""
     rows = apply_clean_names(item_events(read_events(spark, data_dir)), ITEM)
@@ -261,6 +282,7 @@ __all__ = [
     "item_funnel_priority_ties",
     "cross_day_item_funnel",
     "local_day_item_funnel",
+    "region_daily_funnel",
     "clean_name_item_funnel",
     "cross_item_daily_funnel",
     "open_item_funnel",

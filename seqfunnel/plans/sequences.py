@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seqfunnel.functions.names import STEPS, step_rank
+from seqfunnel.functions.params import session_id
 from seqfunnel.functions.time import micros_to_ts, time_bucket
 from seqfunnel.operators.funnel import (
     BUCKET,
@@ -113,6 +114,33 @@ def path_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     return path_frequency_counts(sequence_path_table(read_events(spark, data_dir)))
 
 
+SID = "ga_session_id"
+
+
+def session_step_runs(events: DataFrame) -> DataFrame:
+    """Funnel step events (any item) per (user, reported session id), duplicates
+    collapsed, instants carrying two or more step names dropped, runs labelled.
+
+    Sessions cross midnight freely; events without a session id are left out.
+    """
+    rows = (step_events(events, STEPS, extra=[session_id().alias(SID)])
+            .where(F.col(SID).isNotNull()))
+    seq = [USER, SID]
+    return prepare_runs(rows, seq, seq, STEPS, "drop", dedupe_on=[USER, SID, TS, NAME])
+
+
+def session_path_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per path of funnel-step runs within a reported session: the number of sessions
+    (user, session id) following it and of distinct users among them.
+
+    Unlike :func:`path_frequency`, a path follows the visit across items and midnight.
+    """
+    runs = run_starts(session_step_runs(read_events(spark, data_dir)))
+    paths = runs.groupBy(USER, SID).agg(run_path("run_id", NAME).alias("event_seq"))
+    return paths.groupBy("event_seq").agg(F.count(F.lit(1)).alias("n_sessions"),
+                                          F.count_distinct(USER).alias("n_users"))
+
+
 def top_paths(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The ``k`` most frequent whole-day paths with their rank (a top-k report)."""
     freq = path_frequency(spark, data_dir)

@@ -1,12 +1,11 @@
+"""Shared fixtures: one local Spark session and the folder of the test tables."""
+
 import os
-import sys
 import tempfile
 
 import pytest
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-
-from seqfunnel.session import build_session  # noqa: E402
+from seqfunnel.session import build_session
 
 
 def data_root() -> str:

@@ -190,3 +190,45 @@ def test_repeated_session_key_takes_the_first(spark, folder):
     params = [("ga_session_id", (None, 7, None, None)), ("ga_session_id", (None, 8, None, None))]
     d = folder([event(U, us(1), V, params=params)])
     assert [r["ga_session_id"] for r in sessions.event_session_fields(spark, d).collect()] == [7]
+
+
+def test_session_paths_cross_items_and_midnight(spark, folder):
+    next_day = DAY0 + dt.timedelta(days=1)
+    text_sid = [("ga_session_id", ("10", None, None, None))]
+    d = folder([
+        event(U, at(1), S, ["i1"], sid=10), event(U, at(2), V, ["i1"], sid=10),
+        event(U, at(2), V, ["i1"], sid=10), event(U, at(3), V, ["i2"], sid=10),
+        event(U, at(5), C, ["i2"], sid=10),
+        event(U, at(6), P, ["i2"], sid=10), event(U, at(6), S, ["i3"], sid=10),
+        event(U, at(7), P, ["i2"], sid=10),
+        event(U, at(86_399), S, ["i1"], sid=11), event(U, at(1, next_day), V, ["i1"], sid=11),
+        event("2.2", at(1), S, ["i1"], sid=10), event("2.2", at(4), V, ["i1"], sid=10),
+        event("2.2", at(9), C, ["i1"]), event("2.2", at(9), C, ["i1"], params=text_sid),
+        event(None, at(1), S, ["i1"], sid=12),
+    ])
+    got = {r["event_seq"]: (r["n_sessions"], r["n_users"])
+           for r in sequences.session_path_frequency(spark, d).collect()}
+    assert got == {"select_item,view_item,add_to_cart,purchase": (1, 1),
+                   "select_item,view_item": (2, 2)}
+
+
+def test_region_funnel_counts_under_the_entry_region_on_local_days(spark, folder):
+    # Made-up zone rows for the test; "(not set)" is deliberately missing.
+    zones = [("Japan", "Asia/Tokyo", "Asia"), ("Germany", "Europe/Berlin", "Europe")]
+    d = folder([
+        *[event(U, at(16 * 3600 + k), n, ["i1"], country="Japan")
+          for k, n in enumerate([S, V, C, P])],
+        event("2.2", at(23.5 * 3600), S, ["i1"]),
+        event("2.2", at(24.2 * 3600), V, ["i1"]),
+        event("3.3", at(10 * 3600), S, ["i1"], country="Germany"),
+        event("3.3", at(10 * 3600 + 300), V, ["i1"], country="Japan"),
+    ])
+    spark.createDataFrame(zones, "country string, time_zone string, region_group string") \
+        .write.parquet(f"{d}/country_zones.parquet")
+    got = {r["region_group"]: tuple(r)[1:]
+           for r in funnels.region_daily_funnel(spark, d).collect()}
+    assert got == {"Asia": (dt.date(2023, 11, 6), "i1", 1, 1, 1, 1),
+                   "Europe": (dt.date(2023, 11, 5), "i1", 1, 1, 0, 0),
+                   None: (dt.date(2023, 11, 5), "i1", 1, 0, 0, 0)}
+    by_item = collect(funnels.local_day_item_funnel(spark, d))
+    assert by_item == [("i1", 3, 2, 1, 1)]

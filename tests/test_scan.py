@@ -28,7 +28,8 @@ def frame(spark, rows, width):
 
 
 def by_key(rows):
-    key = lambda r: (r[0] is None, r[0] or "")
+    def key(r):
+        return (r[0] is None, r[0] or "")
     for _, group in groupby(sorted(rows, key=lambda r: (key(r), r[1], r[2])), key):
         yield list(group)
 
