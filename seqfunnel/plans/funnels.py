@@ -32,9 +32,14 @@ from seqfunnel.operators.funnel import (
     step_events,
     step_times,
 )
-from seqfunnel.operators.lookup import with_country_zone
+from seqfunnel.operators.lookup import broadcast_if_small, with_country_zone
 from seqfunnel.operators.names import apply_clean_names
-from seqfunnel.sources.export import read_country_zones, read_events, scan_shard_range
+from seqfunnel.sources.export import (
+    read_country_zones,
+    read_events,
+    read_item_catalog,
+    scan_shard_range,
+)
 from seqfunnel.sources.report_io import write_report_tsv
 
 ITEM_SEQ = [USER, ITEM, DAY]
@@ -133,13 +138,51 @@ def region_daily_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
                        ["region_group", "local_day", ITEM])
 
 
-def clean_name_item_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Item funnel after merging escaped and spaced variants of product names."""
-    rows = apply_clean_names(item_events(read_events(spark, data_dir)), ITEM)
+def clean_name_report(events: DataFrame) -> DataFrame:
+    """Per clean product name, the item funnel's step counts."""
+    rows = apply_clean_names(item_events(events), ITEM)
     best = keep_best(item_attempts(None, items=rows), ITEM_SEQ)
     return count_steps(best, [ITEM])
 
 
+def clean_name_item_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Item funnel after merging escaped and spaced variants of product names."""
+    return clean_name_report(read_events(spark, data_dir))
+
+
+def catalog_categories(catalog: DataFrame) -> DataFrame:
+    """Per clean product name in the feed, one category.
+
+    A name listed under several ids takes the category of its most recently updated
+    listing (ties: the larger id). Categories are trimmed and spelled with initial
+    capitals, so ``apparel`` and ``Apparel`` are one category. One aggregation, no
+    window, so a name with many listings is reduced map-side.
+    """
+    listings = apply_clean_names(
+        catalog.where(F.col(ITEM).isNotNull())
+        .select(ITEM, F.initcap(F.trim("item_category")).alias("item_category"),
+                F.struct(F.col("updated_at"), F.col("item_id")).alias("_order")),
+        ITEM)
+    return listings.groupBy(ITEM).agg(F.max_by("item_category", "_order").alias("item_category"))
+
+
+def category_item_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean-name item funnel rolled up by catalog category.
+
+    Names join the feed by clean name because purchase events mostly lack item ids.
+    Per category: sequences (user, item, day) whose kept attempt reached each step and
+    the number of names counted; names missing from the feed and empty item lists fall
+    under a NULL category. Both sides of the join hold one row per name.
+    """
+    per_name = clean_name_report(read_events(spark, data_dir))
+    categories = broadcast_if_small(catalog_categories(read_item_catalog(spark, data_dir)))
+    joined = per_name.join(categories, ITEM, "left")
+    report = joined.groupBy("item_category").agg(
+        *[F.sum(s).cast("bigint").alias(s) for s in STEPS],
+        F.count(ITEM).alias("n_names"))
+    return sort_report(report, label="item_category")
+
+
 def cross_item_attempts(events: DataFrame, steps: Sequence[str] = STEPS) -> DataFrame:
     """Attempts per (user, UTC day) over step events of any item."""
     rows = step_events(events, steps)
@@ -284,6 +327,7 @@ __all__ = [
     "local_day_item_funnel",
     "region_daily_funnel",
     "clean_name_item_funnel",
+    "category_item_funnel",
     "cross_item_daily_funnel",
     "open_item_funnel",
     "revenue_per_item_funnel",

@@ -13,8 +13,13 @@ def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
+ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+
+
 @pytest.fixture(scope="session")
 def spark():
+    # Spark's Python workers import the package from the same checkout as the tests.
+    os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [ROOT, os.environ.get("PYTHONPATH")]))
     ckpt = tempfile.mkdtemp(prefix="seqfunnel-tests-")
     session = build_session("local[4]", "seqfunnel-tests", shuffle_partitions=4,
                             extra={"spark.checkpoint.dir": ckpt})

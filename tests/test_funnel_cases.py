@@ -232,3 +232,26 @@ def test_region_funnel_counts_under_the_entry_region_on_local_days(spark, folder
                    None: (dt.date(2023, 11, 5), "i1", 1, 0, 0, 0)}
     by_item = collect(funnels.local_day_item_funnel(spark, d))
     assert by_item == [("i1", 3, 2, 1, 1)]
+
+
+def test_category_funnel_takes_the_latest_listing_and_merges_spellings(spark, folder):
+    from seqfunnel.schema import ITEM_CATALOG_SCHEMA
+
+    def listing(item_id, name, category, updated_day):
+        when = dt.datetime(2023, 1, updated_day)
+        return (item_id, name, None, category, None, when, when)
+
+    d = folder([
+        *[event(U, us(t), n, ["Tee"]) for t, n in [(1, S), (2, V), (3, C), (4, P)]],
+        event(U, us(10), S, ["Cap"]), event(U, us(11), V, ["Cap"]),
+        event(U, us(20), S, ["Mug&amp;Co"]),
+        event(U, us(30), S, ["Unknown"]),
+        event(U, us(40), S, []),
+    ])
+    catalog = [listing("1", "Tee", "Apparel", 1), listing("2", "Tee", "lifestyle", 2),
+               listing("3", " Mug&Co ", "drinkware ", 1), listing("4", "Cap", "Lifestyle", 1)]
+    spark.createDataFrame(catalog, ITEM_CATALOG_SCHEMA).write.parquet(f"{d}/item_catalog.parquet")
+    got = {r["item_category"]: tuple(r)[1:]
+           for r in funnels.category_item_funnel(spark, d).collect()}
+    assert got == {"Lifestyle": (2, 2, 1, 1, 2), "Drinkware": (1, 0, 0, 0, 1),
+                   None: (2, 0, 0, 0, 1)}
