@@ -177,7 +177,11 @@ def daily_conversion(events: DataFrame) -> DataFrame:
     """Per UTC day: user-days (summed over items) reaching select and purchase in the
     item funnel, and their ratio."""
     best = keep_best(item_attempts(events), [USER, ITEM, DAY])
-    per_day = count_steps(best, [DAY])
+    return with_conversion(count_steps(best, [DAY]))
+
+
+def with_conversion(per_day: DataFrame) -> DataFrame:
+    """Add ``conversion``: purchases over selects, NULL on a day without selects."""
     return per_day.withColumn(
         "conversion", F.when(F.col("select_item") > 0,
                              F.col("purchase") / F.col("select_item")))

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from seqfunnel.operators.funnel import DAY, ITEM, USER, count_steps, item_attempts, item_events, keep_best
 from seqfunnel.functions.params import session_id
+from seqfunnel.plans.models import funnel_anomalies, with_conversion
 from seqfunnel.plans.quality import quality_report
 from seqfunnel.schema import EVENT_COLUMNS, SHOP_EVENTS_SCHEMA
 
@@ -41,6 +42,8 @@ DAILY_FUNNEL_SCHEMA = ("event_day date, item_name string, select_item bigint, "
 STAGED_ITEMS_SCHEMA = ("user_pseudo_id string, event_timestamp bigint, event_name string, "
                        "item_name string, event_day date")
 SHARED_SCHEMA = "user_pseudo_id string, ga_session_id bigint, n_users bigint, _bucket bigint"
+ALERTS_SCHEMA = ("event_day date, select_item bigint, purchase bigint, conversion double, "
+                 "baseline double, is_alert boolean")
 
 
 def _overwrite(df: DataFrame, path: str, *partitions: str) -> None:
@@ -70,9 +73,11 @@ def run_stream(spark: SparkSession, source: str, state_dir: str,
 
 
 def incremental_daily_item_funnel(spark: SparkSession, source: str, state_dir: str,
-                                  result_path: str, files_per_batch: int = 16) -> DataFrame:
+                                  result_path: str, files_per_batch: int = 16,
+                                  after_batch: Callable[[], None] | None = None) -> DataFrame:
     """Keep the per-day, per-item funnel table at ``result_path`` current while the
-    export streams in; returns the result table."""
+    export streams in; returns the result table. ``after_batch`` runs once the table
+    holds a micro-batch's changes, to refresh results derived from it."""
     staged_path = f"{state_dir}/item_events"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -86,12 +91,40 @@ def incremental_daily_item_funnel(spark: SparkSession, source: str, state_dir: s
                   .select(USER, "event_timestamp", "event_name", DAY, ITEM))
         best = keep_best(item_attempts(None, items=staged), [USER, ITEM, DAY])
         _overwrite(count_steps(best, [DAY, ITEM]), result_path, DAY)
+        if after_batch is not None:
+            after_batch()
 
     run_stream(spark, source, state_dir, handle, files_per_batch)
     return spark.read.schema(DAILY_FUNNEL_SCHEMA).parquet(result_path).select(
         DAY, ITEM, "select_item", "view_item", "add_to_cart", "purchase")
 
 
+def streaming_funnel_anomaly_alerts(spark: SparkSession, source: str, state_dir: str,
+                                    result_path: str, files_per_batch: int = 16) -> DataFrame:
+    """Keep the daily conversion alerts at ``result_path`` current while the export
+    streams in; returns the alert table.
+
+    The per-day, per-item funnel is kept under ``state_dir`` by
+    :func:`incremental_daily_item_funnel`. After every micro-batch the alerts are
+    recomputed from that table summed over items: it holds one row per (day, item), so
+    the refresh costs a read of days times items, not of the events. A late row changes
+    its day's conversion and so the baselines of the week after it, which the full
+    refresh covers.
+    """
+    daily_path = f"{state_dir}/daily_item_funnel"
+
+    def refresh() -> None:
+        daily = spark.read.schema(DAILY_FUNNEL_SCHEMA).parquet(daily_path)
+        per_day = daily.groupBy(DAY).agg(F.sum("select_item").alias("select_item"),
+                                         F.sum("purchase").alias("purchase"))
+        alerts = funnel_anomalies(with_conversion(per_day))
+        alerts.write.mode("overwrite").parquet(result_path)
+
+    incremental_daily_item_funnel(spark, source, f"{state_dir}/daily", daily_path,
+                                  files_per_batch, after_batch=refresh)
+    return spark.read.schema(ALERTS_SCHEMA).parquet(result_path)
+
+
 def streaming_shared_sessions(spark: SparkSession, source: str, state_dir: str,
                               result_path: str, buckets: int = 64,
                               files_per_batch: int = 16) -> DataFrame:

@@ -5,7 +5,7 @@ import uuid
 
 from pyspark.sql import functions as F
 
-from seqfunnel.plans import funnels, quality, sessions
+from seqfunnel.plans import funnels, models, quality, sessions
 from seqfunnel.sources.export import read_events, table_path
 from seqfunnel.sources.store import ingest_shards, merge_delivery, read_store
 from seqfunnel.streaming import incremental
@@ -65,6 +65,10 @@ def test_streams_end_equal_to_batch_results(spark, small_dir, tmp_path):
     got = incremental.streaming_event_quality(spark, src, f"{base}/state", f"{base}/out",
                                               files_per_batch=40)
     assert same_rows(got, quality.event_quality_report(spark, small_dir))
+    base = str(tmp_path / "alerts")
+    got = incremental.streaming_funnel_anomaly_alerts(spark, src, f"{base}/state",
+                                                      f"{base}/out", files_per_batch=40)
+    assert same_rows(got, models.funnel_anomaly_alerts(spark, small_dir))
 
 
 def test_stream_resumes_from_saved_progress(spark, small_dir, tmp_path):
