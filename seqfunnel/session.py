@@ -21,12 +21,22 @@ SESSION_DEFAULTS = {
 }
 
 
-def build_session(master: str = "local[*]", app_name: str = "seqfunnel",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
-    """Create or reuse a session with the settings the analyses expect."""
-    builder = SparkSession.builder.master(master).appName(app_name)
+def build_session(master: str | None = None, app_name: str = "seqfunnel",
+                  shuffle_partitions: int | None = None,
+                  extra: dict | None = None) -> SparkSession:
+    """Create or reuse a session with the settings the analyses expect.
+
+    ``master`` and ``shuffle_partitions`` are left to the cluster's configuration when
+    not given. On a large cluster size the shuffle partitions to the data (a few hundred
+    MB of shuffle per partition); adaptive execution coalesces them when a stage is
+    smaller, but never splits a stage into more partitions than configured.
+    """
+    builder = SparkSession.builder.appName(app_name)
+    if master is not None:
+        builder = builder.master(master)
     conf = dict(SESSION_DEFAULTS)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions is not None:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf["spark.ui.enabled"] = "false"
     conf["spark.ui.showConsoleProgress"] = "false"
     conf.update(extra or {})
