@@ -106,7 +106,11 @@ def prepare_runs(rows: DataFrame, seq_keys: Sequence[str], tie_keys: Sequence[st
     x = x.withColumn(RANK, step_rank(NAME, steps))
     if ties == "drop":
         x = drop_ambiguous(x, tie_keys, wildcard)
-    return segment_sequence(x, seq_keys, [TS, RANK], BUCKET, NAME, name_changes,
+    # The ``keep_min`` columns end the sort order. They never decide it (they only break
+    # ties between rows that are equal on every other order key), but naming them keeps
+    # them in the scan's summary branch, so both branches read one shuffle instead of
+    # two that differ by a pruned column.
+    return segment_sequence(x, seq_keys, [TS, RANK, *keep_min], BUCKET, NAME, name_changes,
                             "prev_event_name", "run_id", not_null=[USER])
 
 
