@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seqfunnel.operators.funnel import NAME, TS, run_starts
@@ -54,11 +54,10 @@ def converting_transitions(labelled: DataFrame, seq_keys: Sequence[str],
 def transition_probabilities(transitions: DataFrame) -> DataFrame:
     """Counts per (from, to) and their share of all transitions leaving ``from``."""
     counts = transitions.groupBy("from_step", "to_step").agg(F.count(F.lit(1)).alias("n"))
-    total = counts.groupBy("from_step").agg(F.sum("n").alias("_total"))
-    # One row per state leaves the aggregation, so the join side is tiny.
-    return (counts.join(F.broadcast(total), "from_step")
-            .select("from_step", "to_step", "n",
-                    (F.col("n") / F.col("_total")).alias("probability")))
+    # The counts hold one row per state pair, so a window over them is tiny and the
+    # transitions are computed once instead of once per side of a join.
+    total = F.sum("n").over(Window.partitionBy("from_step"))
+    return counts.select("from_step", "to_step", "n", (F.col("n") / total).alias("probability"))
 
 
 def absorption_probability(counts: dict[tuple[str, str], int], target: str = CONV,
