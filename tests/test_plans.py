@@ -71,3 +71,13 @@ def test_session_funnel_aggregates_instead_of_joining_steps(spark, small_dir, no
 def test_paths_do_not_build_every_prefix(spark, small_dir, no_adaptive):
     plan = plan_of(sequences.path_frequency(spark, small_dir))
     assert "collect_list" in plan and "RowFrame, unboundedpreceding$(), currentrow$()), collect_list" not in plan
+
+
+@pytest.mark.parametrize("query", [funnels.region_daily_funnel, funnels.ordered_session_funnel])
+def test_carried_columns_keep_one_event_shuffle(spark, small_dir, no_adaptive, query):
+    # A column carried to the kept attempt (region, device) must not be pruned from one
+    # scan branch only, or the two branches would each shuffle the events.
+    plan = plan_of(query(spark, small_dir))
+    big = [line for line in plan.splitlines()
+           if "REPARTITION_BY_COL" in line and "_bucket" in line and "ReusedExchange" not in line]
+    assert len(big) == 1
