@@ -29,16 +29,23 @@ def session_cooccurrence(events: DataFrame, entry: str, others: Sequence[str]) -
     """Per device category of the entry events: distinct session ids holding the entry
     step, and how many of those ids also appear on each other step anywhere.
 
-    One aggregation per session id turns the step events into flags, so the many-to-many
-    join of steps on the id is never built.
+    One aggregation per session id turns the step events into flags and the set of
+    entry categories, so the events are read and shuffled once and the many-to-many join
+    of steps on the id is never built. The set holds at most one entry per device
+    category (wrapped in a struct so a NULL category is kept). Events without an id land
+    in one group whose rows count for nothing, as ``count`` skips the NULL id.
     """
-    ev = events.select(F.col(NAME), session_id().alias(SID),
-                       F.col("device.category").alias("category"))
-    entries = ev.where(F.col(NAME) == entry).select("category", SID).distinct()
-    flags = (ev.where(F.col(NAME).isin(list(others)) & F.col(SID).isNotNull())
-             .groupBy(SID)
-             .agg(*[F.max((F.col(NAME) == o).cast("int")).alias(f"_has_{o}") for o in others]))
-    joined = entries.join(flags, SID, "left")
+    others = list(others)
+    ev = (events.where(F.col(NAME).isin([entry, *others]))
+          .select(F.col(NAME), session_id().alias(SID),
+                  F.col("device.category").alias("category")))
+    per_sid = ev.groupBy(SID).agg(
+        F.collect_set(F.when(F.col(NAME) == entry, F.struct(F.col("category").alias("c"))))
+        .alias("_cats"),
+        *[F.max((F.col(NAME) == o).cast("int")).alias(f"_has_{o}") for o in others])
+    joined = (per_sid.select(SID, F.explode("_cats").alias("_cat"),
+                             *[f"_has_{o}" for o in others])
+              .withColumn("category", F.col("_cat.c")))
     return joined.groupBy("category").agg(
         F.count(SID).alias(f"{entry}_events"),
         *[F.count(F.when(F.col(f"_has_{o}") == 1, F.col(SID))).alias(f"{o}_events")

@@ -171,6 +171,12 @@ def test_session_funnels_ignore_order_and_merge_users(spark, folder):
     got = {r[0]: tuple(r[1:]) for r in sessions.session_funnel_by_device(spark, d).collect()}
     assert got == {"desktop": (1, 0, 1), "tablet": (0, 0, 0)}
     assert collect(sessions.shared_sessions(spark, d)) == [("1", 9, 2), ("2", 9, 2)]
+    # One id entered from two devices counts under both; a NULL category is its own group.
+    d = folder([event("1", us(1), V, sid=4, category="mobile"), event("2", us(2), V, sid=4),
+                event("2", us(3), P, sid=4), event("3", us(4), V, sid=6, category=None),
+                event("3", us(5), "begin_checkout", sid=6)])
+    got = {r[0]: tuple(r[1:]) for r in sessions.session_funnel_by_device(spark, d).collect()}
+    assert got == {"desktop": (1, 0, 1), "mobile": (1, 0, 1), None: (1, 1, 0)}
 
 
 def test_durations_are_whole_elapsed_seconds(spark, folder):
