@@ -65,7 +65,8 @@ def test_partitioned_store_prunes_shards(spark, small_dir, tmp_path, no_adaptive
 
 def test_session_funnel_aggregates_instead_of_joining_steps(spark, small_dir, no_adaptive):
     plan = plan_of(sessions.session_funnel_four_steps(spark, small_dir))
-    assert plan.count("SortMergeJoin") + plan.count("BroadcastHashJoin") + plan.count("ShuffledHashJoin") <= 1
+    assert plan.count("SortMergeJoin") + plan.count("BroadcastHashJoin") + plan.count("ShuffledHashJoin") == 0
+    assert plan.count("FileScan") == 1
 
 
 def test_paths_do_not_build_every_prefix(spark, small_dir, no_adaptive):
