@@ -59,3 +59,13 @@ def text_hash() -> Column:
     """Tells apart rows that share a doc_id."""
     return F.xxhash64(text_or_empty())
 
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
+    """(text, label) of at most ``most`` labelled documents, taken by a hash of their id.
+    ``labels`` has a doc_id and a label of 0 or 1; NULLs are left out, of several labels of one
+    document the largest counts."""
+    chosen = (labels.dropna(subset=["doc_id", "label"]).groupBy("doc_id").agg(F.max("label").alias("label"))
+              .orderBy(F.xxhash64(F.col("doc_id").cast("string")), "doc_id").limit(most))
+    return docs.select("doc_id", text_or_empty().alias("text")).join(
+        F.broadcast(chosen), "doc_id").select("text", "label")
