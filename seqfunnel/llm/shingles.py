@@ -20,16 +20,23 @@ def words(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").lower().split()
 
 
+def word_hashes(found: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, found), np.uint64, len(found))
+
+
+def word_runs(hashes: np.ndarray, width: int) -> np.ndarray:
+    """A hash of every run of ``width`` words, by the position of its first word."""
+    n = len(hashes) - width + 1
+    runs = np.full(n, width, np.uint64)
+    for i in range(width):
+        runs = mix(runs * _GOLDEN + hashes[i:n + i])
+    return runs
+
+
 def shingle_set(text: str | None, k: int) -> np.ndarray:
     """Sorted distinct hashes of all runs of ``k`` words. Fewer than ``k`` words make one
     shingle of the whole text; no words make an empty set."""
-    found = words(text)
-    n = len(found)
-    if n == 0:
-        return np.empty(0, np.uint64)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, found), np.uint64, n)
-    width = min(k, n)
-    runs = np.full(n - width + 1, width, np.uint64)
-    for i in range(width):
-        runs = mix(runs * _GOLDEN + hashes[i:n - width + 1 + i])
-    return np.unique(runs)
+    hashes = word_hashes(words(text))
+    if not len(hashes):
+        return hashes
+    return np.unique(word_runs(hashes, min(k, len(hashes))))
