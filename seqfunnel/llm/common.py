@@ -69,3 +69,16 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
               .orderBy(F.xxhash64(F.col("doc_id").cast("string")), "doc_id").limit(most))
     return docs.select("doc_id", text_or_empty().alias("text")).join(
         F.broadcast(chosen), "doc_id").select("text", "label")
+
+
+def deal_pairs(members: DataFrame, keys: list[str], part_size: int) -> DataFrame:
+    """Spreads the comparison of all nodes that share ``keys`` over many tasks.
+
+    Each group is dealt into parts of about ``part_size`` nodes. A node gets one row for every
+    two parts that its own belongs to: its ``part``, and ``low`` and ``high`` for the two.
+    """
+    parts = members.groupBy(*keys).agg(F.ceil(F.count(F.lit(1)) / part_size).cast("int").alias("parts"))
+    return (members.join(parts, keys).withColumn("part", F.pmod(F.xxhash64("node"), "parts").cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+            .withColumn("low", F.least("part", "other")).withColumn("high", F.greatest("part", "other"))
+            .drop("parts", "other"))

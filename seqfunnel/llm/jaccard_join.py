@@ -2,17 +2,18 @@
 
 Every shingle flips one bit of a document's sketch, so two sketches differ in at most as many
 bits as the sets differ in shingles. Two sets as similar as the threshold differ in at most D
-shingles, D following from their sizes. A sketch is therefore dealt into D + 1 parts, and
+shingles, D following from their sizes. A sketch is therefore dealt into more than D parts, and
 similar documents agree in one part at least: joining on parts loses no link.
 
 * Documents meet only within a size band, as similar sets have similar sizes. A document near
   a band's lower end also enters the band below.
 * A part is 2^32 bits wide and nearly empty. It is kept as the XOR of one random word per set
   bit, which is again zero for bits flipped twice.
-* In each group that shares a part, documents are compared with one of them only (a star).
+* In each group that shares a part, documents are compared with one of them only (a star),
+  the one that shares most parts with others: the original among its copies.
   Groups whose members then still fall into different components are compared across those
-  components, so a large group of near copies costs no pairs but the ones that may still
-  join something. A 1024-bit sketch rejects most false pairs before any set is compared.
+  components, large groups in blocks that return only pairs whose 1024-bit sketches are close
+  enough. Whole sets are compared for these pairs alone.
 
 Equal sets are one node of the graph, named by a 64-bit hash, however many copies it has.
 """
@@ -27,13 +28,17 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seqfunnel.llm.common import Workspace, keep_rows, read_table, text_hash
+from seqfunnel.llm.common import Workspace, deal_pairs, keep_rows, read_table, text_hash
 from seqfunnel.llm.shingles import mix, shingle_set
 from seqfunnel.operators.graph import connected_components
 from seqfunnel.operators.lookup import broadcast_if_small
 
 BAND_RATIO = 1.5
 SKETCH_BITS = 1024
+SPARE_PARTS = 4
+# Groups up to this size are compared by a join, larger ones in blocks of two parts.
+SMALL_GROUP = 16
+PART_NODES = 1024
 # Node ids (8 bytes each) shipped to every task to pick the texts to compare.
 BROADCAST_MAX_NODES = 2_000_000
 
@@ -47,29 +52,38 @@ def band_starts(largest: int) -> list[int]:
 
 
 def bands_of(size: int, percent: int, starts: list[int]) -> list[tuple[int, int]]:
-    """(band, number of parts) of each band that a set of ``size`` enters. A band has one part
-    more than two similar sets that meet in it can differ by."""
+    """(band, D) of each band that a set of ``size`` enters: two similar sets that meet in it
+    differ by D shingles at most."""
     own = int(np.searchsorted(starts, size, side="right")) - 1
     found, band = [], own
     while band >= 0 and (band == own or (starts[band + 1] - 1) * 100 >= size * percent):
         small = starts[band + 1] - 1
         both = small + small * 100 // percent
-        found.append((band, both * (100 - percent) // (100 + percent) + 1))
+        found.append((band, both * (100 - percent) // (100 + percent)))
         band -= 1
     return found
 
 
 def part_keys(shingles: np.ndarray, percent: int, starts: list[int]) -> np.ndarray:
-    """One key per sketch part and band; equal parts have equal keys."""
+    """Keys of a set's sketch parts in each band; equal parts have equal keys.
+
+    A band has a few parts more than D, so that similar sets agree in as many. Parts without
+    shingles would bring together sets that have nothing in common. They get a key only if the
+    set has so many of them that the parts it shares with a similar one might all be empty."""
     keys = []
-    for band, n_parts in bands_of(len(shingles), percent, starts):
+    for band, differ in bands_of(len(shingles), percent, starts):
+        n_parts = differ + SPARE_PARTS + differ // 16
         part = mix(shingles ^ np.uint64(band)) % np.uint64(n_parts)
         order = np.argsort(part, kind="stable")
         bits = mix(shingles[order] & np.uint64(0xFFFFFFFF))
         ids, first = np.unique(part[order], return_index=True)
         value = np.zeros(n_parts, np.uint64)
         value[ids.astype(np.int64)] = np.bitwise_xor.reduceat(bits, first)
-        keys.append(mix(value + mix(np.arange(n_parts, dtype=np.uint64) + np.uint64(band << 40))))
+        if n_parts - len(ids) < n_parts - differ:
+            value = value[ids.astype(np.int64)]
+        else:
+            ids = np.arange(n_parts, dtype=np.uint64)
+        keys.append(mix(value + mix(ids + np.uint64(band << 40))))
     return np.concatenate(keys)
 
 
@@ -168,6 +182,41 @@ class _Comparer:
             .select(F.col("a").alias("src"), F.col("b").alias("dst")))
 
 
+def _compare_sketches(percent: int):
+    """(a, b): nodes of different components in two parts of a group whose sketches may link."""
+    def run(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
+        _, low, high = (k.as_py() for k in key)
+        nodes, components, sizes, part = (group[c].to_numpy() for c in ("node", "component", "n", "part"))
+        sketches = group["sketch"].combine_chunks().flatten().to_numpy().reshape(len(nodes), -1)
+        bits = np.unpackbits(sketches.view(np.uint8), axis=1).astype(np.float32)
+        ones = bits.sum(1)
+        differ = ones[:, None] + ones[None, :] - 2 * (bits @ bits.T)
+        near = differ * (100 + percent) <= (sizes[:, None] + sizes[None, :]) * (100 - percent)
+        near &= (components[:, None] != components[None, :]) & (nodes[:, None] < nodes[None, :])
+        if low != high:
+            near &= part[:, None] != part[None, :]
+        a, b = np.nonzero(near)
+        return pa.table({"a": nodes[a], "b": nodes[b]})
+    return run
+
+
+def _pairs_across(placed: DataFrame, info: DataFrame, percent: int) -> DataFrame:
+    """(a, b), a < b: nodes that share a part but not a component, and may link. Small groups are
+    joined; large ones are compared in blocks, which return only pairs with close sketches."""
+    split = (placed.groupBy("key").agg(F.count(F.lit(1)).alias("size"), F.min("component").alias("_lo"),
+                                       F.max("component").alias("_hi"))
+             .where("_lo != _hi and size > 2").select("key", "size"))
+    open_groups = placed.join(split, "key")
+    small = open_groups.where(F.col("size") <= SMALL_GROUP).drop("size")
+    other = small.select("key", F.col("node").alias("b"), F.col("component").alias("_other"))
+    pairs = (small.join(other, "key").where((F.col("node") < F.col("b")) & (F.col("component") != F.col("_other")))
+             .select(F.col("node").alias("a"), "b"))
+    large = deal_pairs(open_groups.where(F.col("size") > SMALL_GROUP).drop("size"), ["key"], PART_NODES)
+    blocks = (large.join(info.dropDuplicates(["node"]), "node").groupBy("key", "low", "high")
+              .applyInArrow(_compare_sketches(percent), "a long, b long"))
+    return pairs.unionByName(blocks).distinct()
+
+
 def jaccard_components(spark: SparkSession, docs: DataFrame, shingle_words: int = 5,
                        percent: int = 80) -> DataFrame:
     """One row per row of ``docs``: doc_id, text_hash, n_shingles, component_id.
@@ -185,25 +234,22 @@ def jaccard_components(spark: SparkSession, docs: DataFrame, shingle_words: int
         f"doc_id {id_type}, text_hash long, n long, node long, keys array<long>, sketch array<long>"))
 
     parts = rows.select(F.explode("keys").alias("key"), "node")
-    shared = (parts.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("_last"))
-              .where(F.col("hub") != F.col("_last")).select("key", "hub"))
-    members = work.save(parts.join(shared, "key").distinct())
+    shared = (parts.groupBy("key")
+              .agg(F.min("node").alias("_first"), F.max("node").alias("_last"), F.count(F.lit(1)).alias("_size"))
+              .where("_first != _last").select("key", "_size"))
+    sized = work.save(parts.join(shared, "key").distinct())
+    fame = sized.groupBy("node").agg(F.sum("_size").alias("fame"))
+    members = work.save(sized.join(fame, "node").select("key", "node", "fame"))
+    hubs = members.groupBy("key").agg(F.max(F.struct("fame", "node"))["node"].alias("hub"))
     compare = _Comparer(work, texts, rows, shingle_words, percent)
-    stars = work.save(members.where("node != hub").select(F.col("hub").alias("a"), F.col("node").alias("b"))
-                      .distinct())
+    stars = work.save(members.join(hubs, "key").where("node != hub")
+                      .select(F.least("hub", "node").alias("a"), F.greatest("hub", "node").alias("b")).distinct())
     links = compare.links(stars)
     labels = connected_components(spark, links)
 
     placed = work.save(members.select("key", "node").join(labels, "node", "left")
                        .select("key", "node", F.coalesce("component", "node").alias("component")))
-    split = (placed.groupBy("key").agg(F.min("component").alias("_lo"), F.max("component").alias("_hi"))
-             .where(F.col("_lo") != F.col("_hi")).select("key"))
-    open_groups = placed.join(split, "key", "left_semi")
-    other = open_groups.select("key", F.col("node").alias("b"), F.col("component").alias("_other"))
-    across = (open_groups.join(other, "key")
-              .where((F.col("node") < F.col("b")) & (F.col("component") != F.col("_other")))
-              .select(F.col("node").alias("a"), "b").distinct()
-              .join(stars, ["a", "b"], "left_anti"))
+    across = _pairs_across(placed, compare.info, percent).join(stars, ["a", "b"], "left_anti")
     labels = work.save(connected_components(spark, links.unionByName(compare.links(work.save(across)))))
 
     placed_rows = (rows.select("doc_id", "text_hash", "n", "node").join(labels, "node", "left")

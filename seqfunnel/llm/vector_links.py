@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seqfunnel.llm.common import Workspace, read_table
+from seqfunnel.llm.common import Workspace, deal_pairs, read_table
 from seqfunnel.operators.graph import connected_components
 
 NEAREST = 12
@@ -132,13 +132,7 @@ def link_vectors(spark: SparkSession, table: DataFrame, cosine: float = 0.98) ->
         F.count(F.lit(1)).alias("copies"), *(F.first(c).alias(c) for c in ("label", "vector", "near"))))
 
     postings = nodes.select("node", "label", F.explode("near").alias("pivot"))
-    lists = (postings.groupBy("label", "pivot")
-             .agg(F.ceil(F.count(F.lit(1)) / PART_NODES).cast("int").alias("parts")))
-    other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    dealt = (postings.join(lists, ["label", "pivot"])
-             .withColumn("part", F.pmod(F.xxhash64("node"), "parts").cast("int")).withColumn("other", other)
-             .select("node", "label", "pivot", "part", F.least("part", "other").alias("low"),
-                     F.greatest("part", "other").alias("high")))
+    dealt = deal_pairs(postings, ["label", "pivot"], PART_NODES)
     found = work.save(dealt.join(nodes.drop("label"), "node").groupBy("label", "pivot", "low", "high")
                       .applyInArrow(_compare(width, cosine), "node long, links long, smallest long"))
 
