@@ -17,10 +17,14 @@ from pyspark.sql import functions as F
 
 from seqfunnel.llm.common import Workspace, read_table, text_or_empty
 from seqfunnel.llm.page_parts import Page
+from seqfunnel.operators.lookup import broadcast_if_small
 
 # A box belongs to the template if it is on this many pages and this share of the host's pages.
 TEMPLATE_PAGES = 3
 TEMPLATE_SHARE = 0.2
+# Templates are sent to every task up to this many hosts. By the share above, a host has at most
+# five times as many template boxes as its pages have boxes on average.
+BROADCAST_MAX_HOSTS = 20_000
 
 _BLOCKS = "array<struct<text string, furniture boolean, boxes array<long>>>"
 
@@ -47,16 +51,16 @@ def main_text(spark: SparkSession, pages: DataFrame) -> DataFrame:
     rows = pages.select("page_id", "url", host.alias("host"), text_or_empty("html").alias("html"))
     types = {name: rows.schema[name].dataType.simpleString() for name in ("page_id", "url")}
     split = work.save(rows.mapInArrow(_split, f"page_id {types['page_id']}, url {types['url']}, host string, "
-                                      f"blocks {_BLOCKS}").withColumn("row", F.monotonically_increasing_id()))
-    boxes = split.select("row", "host", F.explode(F.array_distinct(F.flatten("blocks.boxes"))).alias("box"))
+                                      f"blocks {_BLOCKS}"))
+    boxes = split.select("host", F.explode(F.array_distinct(F.flatten("blocks.boxes"))).alias("box"))
     sizes = split.groupBy("host").agg(F.count(F.lit(1)).alias("n_pages"))
     template = (boxes.groupBy("host", "box").agg(F.count(F.lit(1)).alias("n")).join(sizes, "host")
                 .where((F.col("n") >= TEMPLATE_PAGES) & (F.col("n") >= TEMPLATE_SHARE * F.col("n_pages")))
-                .select("host", "box"))
-    found = boxes.join(template, ["host", "box"]).groupBy("row").agg(F.collect_set("box").alias("template"))
+                .groupBy("host").agg(F.collect_set("box").alias("template")))
     kept = F.filter("blocks", lambda b: ~b["furniture"] & ~F.arrays_overlap(
         b["boxes"], F.coalesce("template", F.array().cast("array<long>"))))
-    return (split.join(found, "row", "left").select("page_id", "url", F.array_join(kept["text"], " ").alias("text"))
+    return (split.join(broadcast_if_small(work.save(template), BROADCAST_MAX_HOSTS), "host", "left")
+            .select("page_id", "url", F.array_join(kept["text"], " ").alias("text"))
             .withColumn("n_chars", F.length("text").cast("long")))
 
 
