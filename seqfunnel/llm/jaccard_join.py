@@ -67,22 +67,25 @@ def bands_of(size: int, percent: int, starts: list[int]) -> list[tuple[int, int]
 def part_keys(shingles: np.ndarray, percent: int, starts: list[int]) -> np.ndarray:
     """Keys of a set's sketch parts in each band; equal parts have equal keys.
 
-    A band has a few parts more than D, so that similar sets agree in as many. Parts without
-    shingles would bring together sets that have nothing in common. They get a key only if the
-    set has so many of them that the parts it shares with a similar one might all be empty."""
+    A band has more than D parts, so similar sets agree in ``spare`` parts or more. Parts with few
+    shingles bring together sets that have no more than a common phrase, so up to ``spare`` - 1
+    of them go without a key: all of one size or none, the smallest first. Of two similar sets,
+    the one that leaves out more still keeps a part that both agree in.
+    """
     keys = []
     for band, differ in bands_of(len(shingles), percent, starts):
-        n_parts = differ + SPARE_PARTS + differ // 16
+        spare = SPARE_PARTS + differ // 4
+        n_parts = differ + spare
         part = mix(shingles ^ np.uint64(band)) % np.uint64(n_parts)
         order = np.argsort(part, kind="stable")
         bits = mix(shingles[order] & np.uint64(0xFFFFFFFF))
         ids, first = np.unique(part[order], return_index=True)
         value = np.zeros(n_parts, np.uint64)
         value[ids.astype(np.int64)] = np.bitwise_xor.reduceat(bits, first)
-        if n_parts - len(ids) < n_parts - differ:
-            value = value[ids.astype(np.int64)]
-        else:
-            ids = np.arange(n_parts, dtype=np.uint64)
+        sizes = np.bincount(part.astype(np.int64), minlength=n_parts)
+        left_out = np.searchsorted(np.cumsum(np.bincount(sizes)), spare)
+        ids = np.flatnonzero(sizes >= left_out).astype(np.uint64)
+        value = value[ids.astype(np.int64)]
         keys.append(mix(value + mix(ids + np.uint64(band << 40))))
     return np.concatenate(keys)
 
