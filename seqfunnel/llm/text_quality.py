@@ -55,9 +55,7 @@ def learn(spark: SparkSession, docs: DataFrame, labels: DataFrame) -> additive_m
     sample = Workspace(spark, "quality").save(
         labelled_sample(docs, labels, LEARN_DOCS).mapInArrow(_measure_all, "label int, features array<double>"))
     found = sample.toArrow()
-    features = np.array(found["features"].to_pylist()).reshape(found.num_rows, -1)
-    if not found.num_rows:
-        features = np.empty((0, len(measure(""))))
+    features = np.array(found["features"].to_pylist(), np.float64).reshape(-1, len(measure("")))
     return additive_model.fit(features, found["label"].to_numpy())
 
 

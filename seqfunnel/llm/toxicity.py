@@ -25,7 +25,7 @@ THRESHOLD = 0.3
 LONGEST_STEM = 8
 MAX_CANDIDATES = 20_000
 # A document with a chosen stem keeps this much of its pull on the next choice.
-EXPLAINED = 0.5
+EXPLAINED = 0.35
 # A stem must explain this many toxic documents more than clean ones that it would accuse.
 LEAST_GAIN = 1.5
 CLEAN_COST = 5.0
