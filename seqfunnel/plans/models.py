@@ -188,17 +188,20 @@ def with_conversion(per_day: DataFrame) -> DataFrame:
 
 
 def funnel_anomalies(per_day: DataFrame, window_days: int = 7, drop_ratio: float = 0.5,
-                     min_selects: int = 20) -> DataFrame:
-    """Flag days whose conversion falls below ``drop_ratio`` times the mean conversion
-    of the previous ``window_days`` days (days with at least ``min_selects`` selects).
+                     deviations: float = 2.0) -> DataFrame:
+    """Flag days whose conversion falls below ``drop_ratio`` times that of the previous
+    ``window_days`` calendar days taken together, by more than chance explains.
 
-    The window runs over one row per day.
+    A day with few selects may lack purchases by chance: the purchases missing from the
+    expected number must exceed ``deviations`` times its square root. Days without rows are
+    days without selects. The window runs over one row per day.
     """
-    ordered = Window.orderBy(DAY).rowsBetween(-window_days, -1)
-    baseline = F.avg(F.when(F.col("select_item") >= min_selects, F.col("conversion"))).over(ordered)
-    out = per_day.withColumn("baseline", baseline)
-    alert = ((F.col("select_item") >= min_selects) & F.col("baseline").isNotNull()
-             & (F.col("conversion") < F.col("baseline") * drop_ratio))
+    ordered = Window.orderBy(F.datediff(DAY, F.lit("1970-01-01"))).rangeBetween(-window_days, -1)
+    selects, purchases = (F.sum(c).over(ordered) for c in ("select_item", "purchase"))
+    out = per_day.withColumn("baseline", F.when(selects > 0, purchases / selects))
+    expected = F.col("baseline") * F.col("select_item")
+    alert = ((F.col("purchase") < expected * drop_ratio)
+             & (expected - F.col("purchase") > deviations * F.sqrt(expected)))
     return out.withColumn("is_alert", F.coalesce(alert, F.lit(False))).select(
         DAY, "select_item", "purchase", "conversion", "baseline", "is_alert")
 

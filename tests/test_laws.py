@@ -3,6 +3,7 @@
 import csv
 import io
 import os
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
@@ -223,6 +224,17 @@ def test_anomaly_alerts_cover_every_day(spark, small_dir):
     assert len(rows) == days
 
 
+def test_anomaly_alerts_on_hand_made_days(spark):
+    """3 January is missing, so 10 January looks back to the 4th only."""
+    days = [(1, 100, 90), (2, 100, 10), (4, 100, 10), (5, 100, 10), (6, 4, 0), (9, 100, 1), (10, 100, 10)]
+    rows = [(date(2024, 1, d), selects, bought) for d, selects, bought in days]
+    per_day = spark.createDataFrame(rows, "event_day date, select_item long, purchase long")
+    found = {r.event_day.day: r for r in models.funnel_anomalies(models.with_conversion(per_day)).collect()}
+    assert [d for d, r in found.items() if r.is_alert] == [2, 4, 5, 9]
+    assert found[1].baseline is None and found[2].baseline == 0.9
+    assert found[10].baseline == pytest.approx(21 / 304)
+
+
 def test_running_path_ends_with_the_sequence_path(spark, small_dir):
     last = (sequences.running_paths(spark, small_dir)
             .groupBy("user_pseudo_id", "item_name", "event_day")
