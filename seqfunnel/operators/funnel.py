@@ -233,13 +233,17 @@ def count_steps(attempts: DataFrame, by: Sequence[str],
         *[F.count(F.col(f"_t{k}")).alias(s) for k, s in enumerate(steps)])
 
 
-def sort_report(report: DataFrame, steps: Sequence[str] = STEPS,
-                label: str = ITEM) -> DataFrame:
+def report_order(steps: Sequence[str] = STEPS, label: str = ITEM) -> list[Column]:
     """Report order: last step, first step, then the middle steps, all descending,
     then the label ascending."""
     steps = list(steps)
     order = [steps[-1], steps[0], *steps[1:-1]]
-    return report.orderBy(*[F.col(s).desc() for s in order], F.col(label).asc())
+    return [*(F.col(s).desc() for s in order), F.col(label).asc()]
+
+
+def sort_report(report: DataFrame, steps: Sequence[str] = STEPS,
+                label: str = ITEM) -> DataFrame:
+    return report.orderBy(*report_order(steps, label))
 
 
 def item_attempts(events: DataFrame, steps: Sequence[str] = STEPS, ties: str = "drop",

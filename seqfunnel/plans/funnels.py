@@ -27,6 +27,7 @@ from seqfunnel.operators.funnel import (
     keep_best,
     match_attempts,
     prepare_runs,
+    report_order,
     run_starts,
     sort_report,
     step_events,
@@ -59,7 +60,7 @@ def item_funnel(spark: SparkSession, data_dir: str, lo: str | None = None,
     report = sort_report(count_steps(keep_best(attempts, ITEM_SEQ, len(steps)), [ITEM], steps),
                          steps)
     if report_path is not None:
-        write_report_tsv(report, report_path)
+        write_report_tsv(report, report_path, report_order(steps))
     return report
 
 

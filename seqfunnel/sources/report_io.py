@@ -7,7 +7,9 @@ two stay apart when the folder is read back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -25,14 +27,15 @@ TSV_OPTIONS = {
 }
 
 
-def write_report_tsv(report: DataFrame, path: str) -> None:
-    """Write a small, already sorted report as one tab-separated file in ``path``.
+def write_report_tsv(report: DataFrame, path: str, order: Sequence[Column] = ()) -> None:
+    """Write a small report as one tab-separated file in ``path``, with rows in ``order``.
 
-    Reports have one row per item or category, so a single output file keeps the
-    report order without a second sort.
+    Reports have one row per item or category, so one task can sort and write them. Merging
+    the partitions of a sorted report would not do: on several machines Spark may merge them
+    in another order.
     """
-    (report.coalesce(1).write.mode("overwrite")
-     .options(**TSV_OPTIONS).csv(path))
+    one = report.repartition(1).sortWithinPartitions(*order) if order else report.coalesce(1)
+    one.write.mode("overwrite").options(**TSV_OPTIONS).csv(path)
 
 
 # Stands in for a quoted empty field while reading; the parser would otherwise return
