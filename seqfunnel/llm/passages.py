@@ -6,9 +6,13 @@ than those around it. Wherever a passage is pasted, the cuts inside it stay the
 
 Each distinct paragraph gets MinHash keys of its five-word shingles. Paragraphs that share a key
 are compared with one of them, a hub, by the exact Jaccard similarity of their shingle sets, and
-clusters are the connected components of these links. The copy in the document with the smallest
-id stays. Neighbouring repeated paragraphs make one passage, and passages with enough words are
-reported for removal.
+clusters are the connected components of these links.
+
+A paragraph of a passage may also stand alone in other documents, as a frequent phrase does. What
+repeats is therefore looked up by stretches of neighbouring paragraphs: the copy of a stretch in
+the document with the smallest id stays. Stretches that overlap or touch make one passage, which
+is then extended word by word into the partly foreign paragraphs at its ends. Passages with enough
+words are reported for removal.
 """
 
 from __future__ import annotations
@@ -24,6 +28,7 @@ from pyspark.sql import functions as F
 from seqfunnel.llm.common import Workspace, read_table, text_hash, text_or_empty
 from seqfunnel.llm.shingles import mix, word_hashes, word_runs
 from seqfunnel.operators.graph import connected_components
+from seqfunnel.operators.lookup import broadcast_if_small
 
 SHINGLE_WORDS = 5
 # A cut's hash is the smallest among this many on both sides: paragraphs of some 11 words.
@@ -31,8 +36,12 @@ REACH = 5
 # At a similarity of 0.8, one key in two agrees for 96 of 100 pairs. A passage holds several
 # paragraphs, so hardly any goes unseen.
 BANDS = 2
-# What is left of a passage of 50 words once its first and last, partly foreign paragraphs go.
 LEAST_WORDS = 20
+# Stretches have this many words and no paragraph to spare. Cuts are more than REACH words apart,
+# except at the ends of a text, so five paragraphs do.
+STRETCH_WORDS, STRETCH_PARAGRAPHS = 20, 5
+# Cuts to look around are sent to every task up to this many texts.
+BROADCAST_MAX_TEXTS = 500_000
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _SEEDS = (0x243F6A8885A308D3, 0x13198A2E03707344)
 
@@ -57,6 +66,7 @@ class Paragraphs:
         inner = cuts(self.runs)
         self.first = np.concatenate([[0], inner[inner > 0]]) if n else np.empty(0, np.int64)
         self.size = np.diff(np.append(self.first, n))
+        self.words = hashes
         if not n:
             return
         code = np.frombuffer(raw, np.uint8)
@@ -64,7 +74,8 @@ class Paragraphs:
         chars = np.cumsum((code & 0xC0) != 0x80)
         begins = np.flatnonzero(word & ~np.concatenate([[False], word[:-1]]))
         ends = np.flatnonzero(word & ~np.concatenate([word[1:], [False]]))
-        self.start, self.end = chars[begins[self.first]] - 1, chars[ends[self.first + self.size - 1]]
+        self.word_start, self.word_end = chars[begins] - 1, chars[ends]
+        self.start, self.end = self.word_start[self.first], self.word_end[self.first + self.size - 1]
         place = (np.arange(n) - np.repeat(self.first, self.size)).astype(np.uint64)
         self.node = np.add.reduceat(mix(hashes + place * _GOLDEN), self.first)
 
@@ -83,6 +94,15 @@ class Paragraphs:
             found[long, band] = np.minimum.reduceat(ranks, spans)[::2]
         return found
 
+    def around(self, at: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The words before the cut ``at``, last one first, with their starts, and those after it
+        with their ends. They reach through the next paragraph and as far beyond as the foreign
+        words next to a passage can move its cuts."""
+        i, more = int(np.searchsorted(self.first, at)), REACH + SHINGLE_WORDS
+        low = max(0, int(self.first[max(i - 1, 0)]) - more)
+        high = at + more + (int(self.size[i]) if i < len(self.size) else 0)
+        return (self.words[low:at][::-1], self.word_start[low:at][::-1], self.words[at:high], self.word_end[at:high])
+
 
 _PIECE = "row long, text_hash long, first int, size int, start int, end int, node long, keys array<long>"
 
@@ -140,14 +160,156 @@ def _links(work: Workspace, texts: DataFrame, pieces: DataFrame, percent: int) -
             .select(F.col("node").alias("src"), F.col("hub").alias("dst")))
 
 
+_AROUND = "text_hash long, at int, before array<long>, starts array<long>, after array<long>, ends array<long>"
+
+
+def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The words around the wanted cuts of each text."""
+    kind = pa.list_(pa.int64())
+    for batch in batches:
+        hashes, cut, found = [], [], []
+        for text, key, wanted in zip(batch.column("text"), batch.column("text_hash").to_pylist(),
+                                     batch.column("wanted").to_pylist(), strict=True):
+            p = Paragraphs(text.as_py())
+            for at in wanted:
+                hashes.append(key)
+                cut.append(at)
+                found.append([side.astype(np.int64) for side in p.around(at)])
+        sides = zip(*found, strict=True) if found else [[]] * 4
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(hashes, pa.int64()), pa.array(cut, pa.int32()), *(pa.array(list(side), kind) for side in sides)],
+            names=["text_hash", "at", "before", "starts", "after", "ends"])
+
+
+def _stretches(placed: DataFrame) -> DataFrame:
+    """Stretches of neighbouring repeated paragraphs with the hash of their components. They have
+    ``STRETCH_WORDS`` words, and too few without their first or without their last paragraph.
+    Neighbours with fewer words make one stretch as a whole."""
+    repeated = (placed.groupBy("component")
+                .agg(F.min("row").alias("one"), F.max("row").alias("other"), F.min("size").alias("least"))
+                .where("one != other").select("component", "least"))
+    ordered = Window.partitionBy("row").orderBy("first")
+    begins = F.coalesce(F.lag("stop").over(ordered) != F.col("first"), F.lit(True))
+    ahead = F.collect_list(F.struct("component", "least", "first", "stop", "end")).over(
+        Window.partitionBy("row", "run").orderBy("first").rowsBetween(0, STRETCH_PARAGRAPHS - 1))
+
+    def fits(n):
+        least = F.slice("ahead.least", F.lit(1), n)
+        words = F.aggregate(least, F.lit(0), lambda total, x: total + x)
+        spare = words - F.least(F.greatest(F.get(least, F.lit(0)), F.get(least, n - 1)), words)
+        return F.when(words >= STRETCH_WORDS, spare < STRETCH_WORDS).otherwise(F.col("begins") & (n == F.size("ahead")))
+
+    last = F.element_at("ahead", -1)
+    return (placed.withColumn("stop", F.col("first") + F.col("size")).join(repeated, "component")
+            .withColumn("begins", begins).withColumn("run", F.sum(F.col("begins").cast("int")).over(ordered))
+            .withColumn("ahead", ahead)
+            .withColumn("n", F.explode(F.filter(F.sequence(F.lit(1), F.size("ahead")), fits)))
+            .withColumn("ahead", F.slice("ahead", F.lit(1), F.col("n")))
+            .select("doc_id", "row", "start", last["end"].alias("end"), F.xxhash64("ahead.component").alias("key"),
+                    F.struct("row", "first", F.col("stop").alias("second"), last["first"].alias("last"),
+                             last["stop"].alias("stop")).alias("place")))
+
+
+def _join_stretches(stretches: DataFrame) -> DataFrame:
+    """Passages of whole paragraphs: ``left`` and ``right`` are the places of their first and last
+    stretch, ``other_left`` and ``other_right`` those in another text."""
+    groups = (stretches.groupBy("key")
+              .agg(F.min("doc_id").alias("keep_id"), F.min("place").alias("one"), F.max("place").alias("other"),
+                   F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "place"))["place"].alias("kept"))
+              .where("one.row != other.row"))
+    removed = F.col("kept.row") != F.col("row")
+    partner = F.when(removed, F.col("kept")).when(F.col("other.row") != F.col("row"), F.col("other")).otherwise(F.col("one"))
+    ordered = Window.partitionBy("row", "removed").orderBy("place")
+    reached = F.max("place.stop").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+    ends = F.struct("place.stop", -F.col("place.first"))
+    begins = F.struct(-F.col("place.first"), "place.stop")
+    return (stretches.join(groups, "key").withColumn("removed", removed).withColumn("partner", partner)
+            .withColumn("begins", F.coalesce(F.col("place.first") > reached, F.lit(True)).cast("int"))
+            .withColumn("passage", F.sum("begins").over(ordered))
+            .groupBy("row", "removed", "passage", "doc_id")
+            .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.mode("keep_id", True).alias("keep_id"),
+                 F.max_by("place", begins).alias("left"), F.max_by("partner", begins).alias("other_left"),
+                 F.max_by("place", ends).alias("right"), F.max_by("partner", ends).alias("other_right")))
+
+
+def _agreeing(a: np.ndarray, b: np.ndarray) -> int:
+    n = min(len(a), len(b))
+    differ = np.flatnonzero(a[:n] != b[:n])
+    return int(differ[0]) if len(differ) else n
+
+
+def _reach(inner: tuple[np.ndarray, np.ndarray], outer: tuple[np.ndarray, np.ndarray],
+           back: tuple[np.ndarray, np.ndarray], size: int) -> int:
+    """How many words from the inner cut of a passage's outermost paragraph on belong to it. Where
+    the two paragraphs end alike, the passage goes on behind them."""
+    found = _agreeing(*inner)
+    if _agreeing(*back):
+        return max(found, size + _agreeing(*outer))
+    return found or size
+
+
+def _move_ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        starts, ends, sizes = [], [], []
+        for r in batch.select(["start", "end", "left", "right", "first_cut", "second_cut", "last_cut", "stop_cut",
+                               "other_first", "other_second", "other_last", "other_stop"]).to_pylist():
+            words = {name: {k: np.array(v, np.int64) for k, v in cut.items()}
+                     for name, cut in r.items() if name.endswith("_cut") or name.startswith("other_")}
+
+            def both(name: str, side: str, words: dict = words) -> tuple[np.ndarray, np.ndarray]:
+                return words[f"{name}_cut"][side], words[f"other_{name}"][side]
+
+            second, last = r["left"]["second"], r["right"]["last"]
+            left = _reach(both("second", "before"), both("first", "before"), both("first", "after"),
+                          second - r["left"]["first"])
+            right = _reach(both("last", "after"), both("stop", "after"), both("stop", "before"), r["right"]["stop"] - last)
+            places = np.concatenate([words["second_cut"]["starts"][:second - r["left"]["first"]], words["first_cut"]["starts"]])
+            starts.append(int(places[left - 1]))
+            places = np.concatenate([words["last_cut"]["ends"][:r["right"]["stop"] - last], words["stop_cut"]["ends"]])
+            ends.append(int(places[right - 1]))
+            sizes.append(last + right - second + left)
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id"), batch.column("row"), pa.array(starts, pa.int32()), pa.array(ends, pa.int32()),
+             pa.array(sizes, pa.int64()), batch.column("keep_id"), batch.column("removed")],
+            names=["doc_id", "row", "start", "end", "n_words", "keep_id", "removed"])
+
+
+def _extend(work: Workspace, texts: DataFrame, pieces: DataFrame, found: DataFrame) -> DataFrame:
+    """Moves both ends of the passages to where the words stop to agree with the other text."""
+    cuts_of = {"first_cut": ("left", "first"), "second_cut": ("left", "second"),
+               "last_cut": ("right", "last"), "stop_cut": ("right", "stop"),
+               "other_first": ("other_left", "first"), "other_second": ("other_left", "second"),
+               "other_last": ("other_right", "last"), "other_stop": ("other_right", "stop")}
+    spots = found.select(F.explode(F.array(*(
+        F.struct(F.col(f"{place}.row").alias("row"), F.col(f"{place}.{at}").alias("at"))
+        for place, at in cuts_of.values()))).alias("spot")).select("spot.*").distinct()
+    spots = work.save(spots.join(pieces.where("first = 0").select("row", "text_hash"), "row"))
+    wanted = work.save(spots.groupBy("text_hash").agg(F.collect_set("at").alias("wanted")))
+    around = (texts.select("text_hash", "text").join(broadcast_if_small(wanted, BROADCAST_MAX_TEXTS), "text_hash")
+              .mapInArrow(_surroundings, _AROUND).dropDuplicates(["text_hash", "at"]))
+    around = work.save(spots.join(around, ["text_hash", "at"])
+                       .select("row", "at", F.struct("before", "starts", "after", "ends").alias("words")))
+    passage = ["row", "removed", "passage"]
+    sides = (found.select(*passage, F.explode(F.array(*(
+        F.struct(F.lit(name).alias("name"), F.col(f"{place}.row").alias("_row"), F.col(f"{place}.{at}").alias("at"))
+        for name, (place, at) in cuts_of.items()))).alias("cut")).select(*passage, "cut.*")
+        .join(around.withColumnRenamed("row", "_row"), ["_row", "at"])
+        .groupBy(*passage).agg(*(F.first(F.when(F.col("name") == name, F.col("words")), True).alias(name) for name in cuts_of)))
+    found = found.join(sides, passage)
+    types = {c: found.schema[c].dataType.simpleString() for c in ("doc_id", "keep_id")}
+    return found.mapInArrow(_move_ends, f"doc_id {types['doc_id']}, row long, start int, end int, n_words long, "
+                                        f"keep_id {types['keep_id']}, removed boolean")
+
+
 def repeated_passages(spark: SparkSession, docs: DataFrame, percent: int = 80,
                       least_words: int = LEAST_WORDS) -> DataFrame:
     """One row per passage of ``docs`` that other documents repeat: doc_id, start and end (in
-    characters), n_words, keep_id (the smallest doc_id with its paragraphs) and removed.
+    characters), n_words, keep_id (the smallest doc_id with it, or with most of its stretches) and
+    removed.
 
-    A passage is a run of paragraphs with the same keep_id and ``least_words`` words or more.
-    Texts without repeats, NULL and empty ones have no rows. Rows without a doc_id are searched,
-    and keep a passage only if no row with an id has it; repeated rows repeat each other.
+    A passage has ``least_words`` words or more. Texts without repeats, NULL and empty ones have no
+    rows. Rows without a doc_id are searched, and keep a passage only if no row with an id has it;
+    repeated rows repeat each other.
     """
     work = Workspace(spark, "passages")
     texts = docs.select("doc_id", text_hash().alias("text_hash"), text_or_empty().alias("text"))
@@ -155,21 +317,13 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, percent: int = 80,
     pieces = work.save(texts.mapInArrow(_cut, f"doc_id {id_type}, {_PIECE}"))
     labels = connected_components(spark, _links(work, texts, pieces, percent))
     placed = (pieces.drop("text_hash", "keys").join(labels, "node", "left")
-              .withColumn("component", F.coalesce("component", "node")))
-    repeated = (placed.groupBy("component")
-                .agg(F.min("doc_id").alias("keep_id"), F.min("row").alias("one"), F.max("row").alias("other"),
-                     F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("kept"))
-                .where("one != other").select("component", "keep_id", F.col("kept.row").alias("keep_row")))
-    ordered = Window.partitionBy("row").orderBy("first")
-    begins = ((F.lag(F.col("first") + F.col("size")).over(ordered) != F.col("first"))
-              | (F.lag("keep_row").over(ordered) != F.col("keep_row")))
-    return (placed.join(repeated, "component")
-            .withColumn("begins", F.coalesce(begins, F.lit(True)).cast("int"))
-            .withColumn("passage", F.sum("begins").over(ordered))
-            .groupBy("row", "passage", "doc_id", "keep_id", "keep_row")
-            .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("size").alias("n_words"))
-            .where(F.col("n_words") >= least_words)
-            .select("doc_id", "start", "end", "n_words", "keep_id", (F.col("row") != F.col("keep_row")).alias("removed")))
+              .withColumn("component", F.coalesce("component", "node")).drop("node"))
+    found = work.save(_join_stretches(work.save(_stretches(placed))))
+    outer_first = Window.partitionBy("row").orderBy("start", F.desc("end"), F.desc("removed"))
+    covered = F.max(F.when(F.col("removed"), F.col("end"))).over(outer_first.rowsBetween(Window.unboundedPreceding, -1))
+    return (_extend(work, texts, pieces, found).where(F.col("n_words") >= least_words)
+            .withColumn("covered", covered).where("covered is null or covered < end")
+            .select("doc_id", "start", "end", "n_words", "keep_id", "removed"))
 
 
 def document_passages(spark: SparkSession, data_dir: str) -> DataFrame:

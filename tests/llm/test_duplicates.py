@@ -84,6 +84,28 @@ def test_passages_found_wherever_they_are_pasted(spark):
         assert text[r.doc_id][r.start:r.end] in passage and r.keep_id == 1 and r.removed == (r.doc_id != 1)
 
 
+def test_passages_stay_whole_around_phrases_of_other_documents(spark):
+    """Every second short paragraph of a passage also stands alone in an earlier document."""
+    rng = random.Random(5)
+    rows, passages_of = [], {}
+    for i in range(60):
+        passage = sentence(rng, 60)
+        p = passages.Paragraphs(passage)
+        words = passage.split()
+        for at, size in list(zip(p.first, p.size, strict=True))[1:-1:2]:
+            if size >= passages.LEAST_WORDS:
+                continue
+            rows.append((len(rows), " ".join([sentence(rng, 30), *words[at:at + size], sentence(rng, 30)])))
+        for copy in range(2):
+            passages_of[1000 + 2 * i + copy] = passage
+    rows += [(i, " ".join([sentence(rng, 40), passage, sentence(rng, 40)])) for i, passage in passages_of.items()]
+    text = dict(rows)
+    found = [r for r in passages.repeated_passages(spark, docs(spark, rows)).collect() if r.doc_id >= 1000]
+    whole = {r.doc_id for r in found if text[r.doc_id][r.start:r.end] == passages_of[r.doc_id]}
+    assert whole == set(passages_of)
+    assert all(r.n_words == 60 and r.keep_id == r.doc_id // 2 * 2 and r.removed == (r.doc_id % 2 == 1) for r in found)
+
+
 def test_close_vectors(spark):
     rng = np.random.default_rng(4)
     base = rng.normal(size=(60, 16))
