@@ -5,8 +5,9 @@ paragraphs by their own words: a cut stands where the hash of the next five word
 than those around it. Wherever a passage is pasted, the cuts inside it stay the same.
 
 Each distinct paragraph gets MinHash keys of its five-word shingles. Paragraphs that share a key
-are compared with one of them, a hub, by the exact Jaccard similarity of their shingle sets, and
-clusters are the connected components of these links.
+are compared by the exact Jaccard similarity of their shingle sets, first with one of them, a hub,
+then with those that are still in other clusters. Clusters are the connected components of these
+links.
 
 A paragraph of a passage may also stand alone in other documents, as a frequent phrase does. What
 repeats is therefore looked up by stretches of neighbouring paragraphs: the copy of a stretch in
@@ -25,8 +26,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from seqfunnel.llm.common import Workspace, read_table, text_hash, text_or_empty
+from seqfunnel.llm.common import Workspace, deal_pairs, read_table, text_hash, text_or_empty
 from seqfunnel.llm.shingles import mix, word_hashes, word_runs
+from seqfunnel.llm.vector_links import local_links
 from seqfunnel.operators.graph import connected_components
 from seqfunnel.operators.lookup import broadcast_if_small
 
@@ -40,6 +42,9 @@ LEAST_WORDS = 20
 # Stretches have this many words and no paragraph to spare. Cuts are more than REACH words apart,
 # except at the ends of a text, so five paragraphs do.
 STRETCH_WORDS, STRETCH_PARAGRAPHS = 20, 5
+# Groups up to this size are compared by a join, larger ones in blocks of two parts.
+SMALL_GROUP = 16
+PART_NODES = 512
 # Cuts to look around are sent to every task up to this many texts.
 BROADCAST_MAX_TEXTS = 500_000
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -141,23 +146,62 @@ def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          names=["node", "shingles"])
 
 
-def _links(work: Workspace, texts: DataFrame, pieces: DataFrame, percent: int) -> DataFrame:
-    """(src, dst): paragraphs and the hubs that they are similar to."""
+def _compare(percent: int):
+    """(src, dst): similar paragraphs in two parts of a key's group, each with the smallest reached."""
+    def run(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
+        nodes, lists = group["node"].to_numpy(), group["shingles"].combine_chunks()
+        sizes = np.diff(lists.offsets.to_numpy())
+        _, column, times = np.unique(lists.flatten().to_numpy(), return_inverse=True, return_counts=True)
+        shared = times[column] > 1
+        _, column = np.unique(column[shared], return_inverse=True)
+        has = np.zeros((len(nodes), column.max(initial=0) + 1), np.float32)
+        has[np.repeat(np.arange(len(nodes)), sizes)[shared], column] = 1
+        common = (has @ has.T).astype(np.int64)
+        linked = common * 100 >= (sizes[:, None] + sizes[None, :] - common) * percent
+        np.fill_diagonal(linked, False)
+        some = linked.any(1)
+        return pa.table({"src": nodes[some], "dst": local_links(linked, nodes)[some]})
+    return run
+
+
+def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(src, dst) of the pairs (node, hub) that are similar enough."""
+    a, b = (sets.select(F.col("node").alias(n), F.col("shingles").alias(s)) for n, s in (("node", "a"), ("hub", "b")))
+    common = F.size(F.array_intersect("a", "b"))
+    return (pairs.join(a, "node").join(b, "hub")
+            .where(common * 100 >= (F.size("a") + F.size("b") - common) * percent)
+            .select(F.col("node").alias("src"), F.col("hub").alias("dst")))
+
+
+def _components(spark: SparkSession, work: Workspace, texts: DataFrame, pieces: DataFrame, percent: int) -> DataFrame:
+    """(node, component) of the paragraphs that are similar to others with the same key."""
     keyed = pieces.select("node", F.posexplode("keys").alias("band", "key"))
     hubs = (keyed.groupBy("band", "key").agg(F.min("node").alias("hub"), F.max("node").alias("last"))
             .where("hub != last").select("band", "key", "hub"))
-    pairs = work.save(keyed.join(hubs, ["band", "key"]).where("node != hub").select("node", "hub").distinct())
-    wanted = pairs.select(F.explode(F.array("node", "hub")).alias("node")).distinct()
+    members = work.save(keyed.join(hubs, ["band", "key"]).distinct())
+    wanted = members.select("node").distinct()
     sources = (pieces.select("node", "text_hash").join(wanted, "node", "left_semi")
                .groupBy("node").agg(F.min("text_hash").alias("text_hash"))
                .groupBy("text_hash").agg(F.collect_list("node").alias("wanted")))
     sets = work.save(texts.join(sources, "text_hash").select("text", "wanted")
                      .mapInArrow(_shingles, "node long, shingles array<long>").dropDuplicates(["node"]))
-    a, b = (sets.select(F.col("node").alias(n), F.col("shingles").alias(s)) for n, s in (("node", "a"), ("hub", "b")))
-    common = F.size(F.array_intersect("a", "b"))
-    return (pairs.join(a, "node").join(b, "hub")
-            .where(common * 100 >= (F.size("a") + F.size("b") - common) * percent)
-            .select(F.col("node").alias("src"), F.col("hub").alias("dst")))
+    links = work.save(_similar(members.where("node != hub").select("node", "hub").distinct(), sets, percent))
+
+    # Members that differ from their hub may still be similar to each other.
+    placed = (members.drop("hub").join(connected_components(spark, links), "node", "left")
+              .withColumn("component", F.coalesce("component", "node")))
+    split = (placed.groupBy("band", "key")
+             .agg(F.count(F.lit(1)).alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
+             .where("low != high and n > 2").select("band", "key", "n"))
+    apart = work.save(placed.join(split, ["band", "key"]))
+    small = apart.where(F.col("n") <= SMALL_GROUP)
+    other = small.select("band", "key", F.col("node").alias("hub"), F.col("component").alias("other"))
+    pairs = (small.join(other, ["band", "key"]).where("node < hub and component != other")
+             .select("node", "hub").distinct())
+    large = deal_pairs(apart.where(F.col("n") > SMALL_GROUP).select("band", "key", "node"), ["band", "key"], PART_NODES)
+    blocks = (large.join(sets, "node").groupBy("band", "key", "low", "high")
+              .applyInArrow(_compare(percent), "src long, dst long"))
+    return connected_components(spark, links.unionByName(_similar(pairs, sets, percent)).unionByName(blocks))
 
 
 _AROUND = "text_hash long, at int, before array<long>, starts array<long>, after array<long>, ends array<long>"
@@ -315,7 +359,7 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, percent: int = 80,
     texts = docs.select("doc_id", text_hash().alias("text_hash"), text_or_empty().alias("text"))
     id_type = texts.schema["doc_id"].dataType.simpleString()
     pieces = work.save(texts.mapInArrow(_cut, f"doc_id {id_type}, {_PIECE}"))
-    labels = connected_components(spark, _links(work, texts, pieces, percent))
+    labels = _components(spark, work, texts, pieces, percent)
     placed = (pieces.drop("text_hash", "keys").join(labels, "node", "left")
               .withColumn("component", F.coalesce("component", "node")).drop("node"))
     found = work.save(_join_stretches(work.save(_stretches(placed))))

@@ -4,9 +4,11 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from seqfunnel.llm import exact_dedup, jaccard_join, passages, vector_links
+from seqfunnel.llm.common import Workspace
 from tests.llm.tables import docs, odd_rows, sentence
 
 
@@ -106,6 +108,26 @@ def test_passages_stay_whole_around_phrases_of_other_documents(spark):
     assert all(r.n_words == 60 and r.keep_id == r.doc_id // 2 * 2 and r.removed == (r.doc_id % 2 == 1) for r in found)
 
 
+@pytest.mark.parametrize("small_group", [16, 2])
+def test_near_copies_of_a_paragraph_link_past_a_foreign_hub(spark, monkeypatch, small_group):
+    """All paragraphs share one key, and the one with the smallest node is unlike the others."""
+    monkeypatch.setattr(passages, "SMALL_GROUP", small_group)
+    rows = [(1, [1, 2, 3, 4, 5]), (5, [10, 11, 12, 13, 14]), (6, [10, 11, 12, 13, 14, 15]), (7, [1, 20, 21, 22, 23])]
+    sets = dict(rows)
+    pieces = spark.createDataFrame([(n, n, [99, n]) for n in sets], "node long, text_hash long, keys array<long>")
+
+    def given(batches):
+        for batch in batches:
+            nodes = [n for wanted in batch.column("wanted").to_pylist() for n in wanted]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(nodes, pa.int64()), pa.array([sets[n] for n in nodes], pa.list_(pa.int64()))], names=["node", "shingles"])
+
+    monkeypatch.setattr(passages, "_shingles", given)
+    texts = spark.createDataFrame([(n, "") for n in sets], "text_hash long, text string")
+    found = passages._components(spark, Workspace(spark, "test"), texts, pieces, 80).collect()
+    assert {r.node: r.component for r in found if r.node != r.component} == {6: 5}
+
+
 def test_close_vectors(spark):
     rng = np.random.default_rng(4)
     base = rng.normal(size=(60, 16))
