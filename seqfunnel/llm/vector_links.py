@@ -3,7 +3,7 @@
 Every vector is described by its nearest reference points (pivots), in order of nearness. An
 inverted list per label and pivot holds the vectors that name it. Near duplicates name mostly
 the same pivots, so only vectors that share ``SHARED`` pivots or more are candidates, and these
-are verified by their exact cosine.
+are verified by their exact cosine. Where all vectors are close to the only pivot, it is enough.
 
 A pair meets in every list that it shares and counts in the one with the smallest pivot. Long
 lists are dealt into parts, and every two parts are compared in a task of their own, so no task
@@ -100,7 +100,7 @@ def _compare(width: int, cosine: float):
         names = np.zeros((len(nodes), len(named)), np.float32)
         names[np.arange(len(nodes))[:, None], places.reshape(near.shape)] = 1
         earlier = names[:, named < pivot]
-        linked = (names @ names.T >= SHARED) & (earlier @ earlier.T == 0) & (rows @ rows.T >= cosine)
+        linked = (names @ names.T >= min(SHARED, near.shape[1])) & (earlier @ earlier.T == 0) & (rows @ rows.T >= cosine)
         np.fill_diagonal(linked, False)
         if low != high:
             linked &= part[:, None] != part[None, :]

@@ -149,6 +149,15 @@ def test_close_vectors(spark):
     assert all(found[i].n_links == 0 and found[i].kept for i in range(1000, 1004))
 
 
+def test_near_copies_of_a_single_vector_link(spark):
+    rng = np.random.default_rng(6)
+    vectors = rng.normal(size=16) + rng.normal(size=(30, 16)) * 0.01
+    rows = [(i, v.tolist(), 1) for i, v in enumerate(vectors)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    found = vector_links.link_vectors(spark, table).collect()
+    assert {(r.n_links, r.component_id) for r in found} == {(29, 0)}
+
+
 @pytest.mark.parametrize("rows", [[], odd_rows()])
 def test_duplicate_operators_bear_odd_rows(spark, rows):
     table = docs(spark, rows)
