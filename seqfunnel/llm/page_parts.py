@@ -39,6 +39,7 @@ class Box:
     parent: int
     tag: str
     names: frozenset[str]
+    whole_names: frozenset[str]
     prose: int = 0
     parts: list[str] = field(default_factory=list)
     texts: list[str] = field(default_factory=list)
@@ -49,7 +50,7 @@ class Page:
     """The text blocks of a page in order, each with the box that it stands in."""
 
     def __init__(self, source: str):
-        self.boxes = [Box(-1, "", frozenset())]
+        self.boxes = [Box(-1, "", frozenset(), frozenset())]
         self.blocks: list[tuple[str, int]] = []
         self._open: list[tuple[str, int]] = [("", 0)]
         self._text: list[str] = []
@@ -91,10 +92,11 @@ class Page:
             self._open.pop()
             box = self._open[-1][1]
         if tag in BOXES:
-            names = {tag}
+            names, whole_names = {tag}, {tag}
             for _, value in _ATTRIBUTE.findall(rest):
                 names.update(x for x in re.split(r"[^a-z]+", value.lower()) if x)
-            self.boxes.append(Box(box, tag, frozenset(names)))
+                whole_names.update(value.lower().strip("\"'").split())
+            self.boxes.append(Box(box, tag, frozenset(names), frozenset(whole_names)))
             box = len(self.boxes) - 1
         else:
             self.boxes[box].parts.append(tag)
@@ -109,10 +111,22 @@ class Page:
                 return
 
     def _article(self) -> set[int]:
-        """The boxes that hold the article: marked as such, or with the most prose."""
-        marked = {i for i, b in enumerate(self.boxes)
-                  if (b.tag in ("article", "main") or "main" in b.names) and not self.is_furniture(i, True)}
-        return marked or {max(range(len(self.boxes)), key=lambda i: self.boxes[i].prose)}
+        """The boxes that hold the article: marked as such, or with the most prose. In the second case
+        the names of the boxes around it don't count."""
+        self.wrappers: set[int] = set()
+        marked = {i for i, b in enumerate(self.boxes) if b.tag in ("article", "main") or "main" in b.names}
+        if any(not any(self.is_furniture(b, True) for b in self.around(i)) for i in marked):
+            return {i for i in marked if not self.is_furniture(i, True)}
+        free = [i for i in range(len(self.boxes)) if self.may_wrap(i)]
+        self.wrappers = set(self.around(max(free, key=lambda i: self.boxes[i].prose)))
+        return {min(self.wrappers & marked, default=max(self.wrappers))}
+
+    def may_wrap(self, box: int) -> bool:
+        """Whether the article may stand in the box: no box around it is furniture by a whole name.
+        ``has-sidebar`` and ``content-with-comments`` only tell what else the box holds, and a form
+        or the body may hold the whole page."""
+        return not any(self.boxes[b].whole_names & FURNITURE for b in self.around(box)
+                       if self.boxes[b].tag not in ("html", "body", "form"))
 
     def around(self, box: int) -> list[int]:
         """The box and those around it, innermost first."""
@@ -148,6 +162,6 @@ class Page:
         for _, box in self.blocks:
             if box not in known:
                 around = self.around(box)
-                known[box] = (any(self.is_furniture(b, b in self.inside) for b in around),
+                known[box] = (any(self.is_furniture(b, b in self.inside) for b in around if b not in self.wrappers),
                               [self.boxes[b].key for b in around if self.boxes[b].key])
         return [(text, *known[box]) for text, box in self.blocks]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from seqfunnel.llm import byte_bpe, mixing, page_text
+from seqfunnel.llm.page_parts import Page
 from tests.llm.tables import docs, odd_rows, sentence
 
 
@@ -55,6 +56,18 @@ def test_page_text(spark):
     assert page_text.main_text(spark, table.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("wrapped", [
+    "<body class='has-sidebar'><article><p>The story</p></article>",
+    "<body><div id='content-with-comments'><p>The story</p></div>",
+    "<body><main class='with-sidebar'><p>The story</p></main>",
+    "<body><form id='page'><div><p>The story</p></div></form>"])
+def test_names_of_wrappers_do_not_drop_the_article(wrapped):
+    page = Page(f"<html>{wrapped}<div class='comments'><p>A much longer comment</p></div><div class='related-posts'>"
+                "<article><p>Another</p></article></div></body></html>")
+    kept = [text for text, furniture, _ in page.parts() if not furniture]
+    assert kept == ["The story"]
+
+
 def test_pipeline_stages_keep_columns(spark, tmp_path):
     path = str(tmp_path)
     docs(spark, odd_rows()).write.parquet(f"{path}/documents.parquet")
