@@ -44,10 +44,14 @@ _SPACE_RUN = re.compile(r"\s+")
 
 
 def clean_name_text(raw: str | None) -> str | None:
-    """Decode HTML character references once, then trim and collapse white space."""
+    """Decode HTML character references until none is left, then trim and collapse white space.
+    A clean name stays as it is."""
     if raw is None:
         return None
-    return _SPACE_RUN.sub(" ", html.unescape(raw)).strip()
+    decoded = html.unescape(raw)
+    while decoded != raw:
+        raw, decoded = decoded, html.unescape(decoded)
+    return _SPACE_RUN.sub(" ", decoded).strip()
 
 
 @pandas_udf(StringType())

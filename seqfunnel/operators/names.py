@@ -1,8 +1,8 @@
 """Product-name audits and clean-up.
 
 Raw names in the export may be HTML-escaped (``&quot;``, ``&amp;``, ``&#39;``) or carry
-stray spaces. The clean-up decodes character references once and normalises white space;
-it runs in Python on the distinct names only and is joined back to the events.
+stray spaces. The clean-up decodes character references and normalises white space; it
+runs in Python on the distinct names only and is joined back to the events.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from seqfunnel.functions.names import clean_item_name
 from seqfunnel.operators.lookup import broadcast_if_small
+from seqfunnel.session import scratch_path
 
 NOT_SET = "(not set)"
 
@@ -32,14 +33,23 @@ def name_cleanup(events: DataFrame) -> DataFrame:
 
 
 def clean_name_map(rows: DataFrame, col: str) -> DataFrame:
-    """Distinct non-NULL values of ``col`` mapped to their clean names."""
+    """Distinct non-NULL values of ``col`` mapped to their clean names.
+
+    The map is written to the shared checkpoint folder, so that it is built in one pass over
+    ``rows`` however often it is counted, shipped and joined afterwards.
+    """
+    spark = rows.sparkSession
     names = rows.where(F.col(col).isNotNull()).select(F.col(col).alias("__raw")).distinct()
-    return names.select("__raw", clean_item_name(F.col("__raw")).alias("__clean"))
+    mapping = names.select("__raw", clean_item_name(F.col("__raw")).alias("__clean"))
+    path = scratch_path(spark, "clean-names")
+    mapping.write.parquet(path)
+    return spark.read.schema(mapping.schema).parquet(path)
 
 
-def apply_clean_names(rows: DataFrame, col: str) -> DataFrame:
-    """Replace every value of ``col`` by its clean name; NULL stays NULL."""
-    mapping = broadcast_if_small(clean_name_map(rows, col))
+def apply_clean_names(rows: DataFrame, col: str, mapping: DataFrame | None = None) -> DataFrame:
+    """Replace every value of ``col`` by its clean name; NULL stays NULL. ``mapping`` may be a
+    :func:`clean_name_map` that covers the values, to share it between several tables."""
+    mapping = broadcast_if_small(clean_name_map(rows, col) if mapping is None else mapping)
     joined = rows.join(mapping, rows[col] == mapping["__raw"], "left")
     return (joined.withColumn(col, F.col("__clean")).drop("__raw", "__clean")
             .select(*rows.columns))

@@ -202,13 +202,15 @@ def cross_item_daily_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 def open_funnel_counts(labelled: DataFrame, seq_keys: Sequence[str], by: Sequence[str],
                        steps: Sequence[str] = STEPS) -> DataFrame:
     """Per group and step: sequences with a run of the step (``reached``) and those where
-    such a run is directly followed by a run of the next step (``continued``)."""
+    such a run is directly followed by a run of the next step (``continued``). NULL items
+    never move on."""
     steps = list(steps)
     runs = run_starts(labelled)
     nxt = F.create_map(*[F.lit(x) for pair in zip(steps[1:], steps[:-1]) for x in pair])
     reach = runs.select(*seq_keys, F.col("event_name").alias("step"),
                         F.lit(1).alias("_reach"), F.lit(0).alias("_cont"))
-    cont = (runs.where(F.col("prev_event_name") == nxt[F.col("event_name")])
+    cont = (runs.where((F.col("prev_event_name") == nxt[F.col("event_name")])
+                       & F.col(ITEM).isNotNull())
             .select(*seq_keys, F.col("prev_event_name").alias("step"),
                     F.lit(0).alias("_reach"), F.lit(1).alias("_cont")))
     per_seq = (reach.unionByName(cont).groupBy(*seq_keys, "step")

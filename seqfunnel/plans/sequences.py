@@ -7,6 +7,8 @@ item funnel (runs, traces, ambiguous instants) and the path analyses built on th
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -38,10 +40,11 @@ from seqfunnel.sources.export import read_events
 ITEM_SEQ = [USER, ITEM, DAY]
 
 
-def labelled_item_runs(events: DataFrame, ties: str = "drop", per_day: bool = True) -> DataFrame:
+def labelled_item_runs(events: DataFrame, ties: str = "drop", per_day: bool = True,
+                       steps: Sequence[str] = STEPS) -> DataFrame:
     """Item events with ``prev_event_name`` and ``run_id`` per sequence."""
     seq = ITEM_SEQ if per_day else [USER, ITEM]
-    return prepare_runs(item_events(events), seq, [USER, ITEM], STEPS, ties, wildcard=ITEM,
+    return prepare_runs(item_events(events, steps), seq, [USER, ITEM], steps, ties, wildcard=ITEM,
                         dedupe_on=[USER, TS, NAME, DAY, ITEM])
 
 
@@ -86,9 +89,9 @@ def ambiguous_instants(spark: SparkSession, data_dir: str) -> DataFrame:
             .select(USER, ITEM, micros_to_ts(TS).alias("event_ts"), "n_names"))
 
 
-def sequence_path_table(events: DataFrame) -> DataFrame:
+def sequence_path_table(events: DataFrame, steps: Sequence[str] = STEPS) -> DataFrame:
     """Per sequence: its path, distinct run times, and its last run's name and time."""
-    runs = run_starts(labelled_item_runs(events))
+    runs = run_starts(labelled_item_runs(events, steps=steps))
     return runs.groupBy(*ITEM_SEQ).agg(
         run_path("run_id", NAME).alias("event_seq"),
         F.count_distinct(TS).alias("n_times"),
@@ -109,9 +112,9 @@ def last_run_per_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
         "event_seq")
 
 
-def path_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+def path_frequency(spark: SparkSession, data_dir: str, steps: Sequence[str] = STEPS) -> DataFrame:
     """Per whole-day path, distinct (user, start of the path's last run)."""
-    return path_frequency_counts(sequence_path_table(read_events(spark, data_dir)))
+    return path_frequency_counts(sequence_path_table(read_events(spark, data_dir), steps))
 
 
 SID = "ga_session_id"

@@ -30,5 +30,6 @@ per_seq AS (
                                      ('add_to_cart', 'purchase')) THEN 1 ELSE 0 END) AS cont
     FROM nx GROUP BY item, u, d, n
 )
-SELECT item AS item_name, step, count(*) AS reached, sum(cont)::BIGINT AS continued
+SELECT item AS item_name, step, count(*) AS reached,
+       sum(CASE WHEN item IS NULL THEN 0 ELSE cont END)::BIGINT AS continued
 FROM per_seq GROUP BY item, step

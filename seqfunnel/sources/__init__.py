@@ -1,6 +1,7 @@
 """Reading the export, shard selection, batch stacking and report files."""
 
 from seqfunnel.sources.export import (
+    Period,
     read_country_zones,
     read_events,
     read_item_catalog,
@@ -13,6 +14,7 @@ from seqfunnel.sources.export import (
 from seqfunnel.sources.report_io import read_report_tsv, write_report_tsv
 
 __all__ = [
+    "Period",
     "read_country_zones",
     "read_events",
     "read_item_catalog",

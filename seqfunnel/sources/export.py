@@ -8,6 +8,7 @@ shard filters on ``event_date`` become partition filters or Parquet pushed filte
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,21 +22,33 @@ from seqfunnel.schema import (
 )
 
 
-def table_path(data_dir: str, name: str) -> str:
-    return f"{data_dir.rstrip('/')}/{name}.parquet"
+@dataclass(frozen=True)
+class Period:
+    """The export in ``folder`` as if it held only the shards from ``lo`` to ``hi`` (both
+    included, None for no limit). Every analysis takes one in place of a folder."""
 
+    folder: str
+    lo: str | None = None
+    hi: str | None = None
 
-def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def table_path(data_dir: str | Period, name: str) -> str:
+    folder = data_dir.folder if isinstance(data_dir, Period) else data_dir
+    return f"{folder.rstrip('/')}/{name}.parquet"
+
+
+def read_events(spark: SparkSession, data_dir: str | Period) -> DataFrame:
     """The event export with its declared nested schema (no inference)."""
-    return (spark.read.schema(SHOP_EVENTS_SCHEMA).parquet(table_path(data_dir, "shop_events"))
-            .select(*EVENT_COLUMNS))
+    events = (spark.read.schema(SHOP_EVENTS_SCHEMA).parquet(table_path(data_dir, "shop_events"))
+              .select(*EVENT_COLUMNS))
+    return scan_shard_range(events, data_dir.lo, data_dir.hi) if isinstance(data_dir, Period) else events
 
 
-def read_item_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_item_catalog(spark: SparkSession, data_dir: str | Period) -> DataFrame:
     return spark.read.schema(ITEM_CATALOG_SCHEMA).parquet(table_path(data_dir, "item_catalog"))
 
 
-def read_country_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_country_zones(spark: SparkSession, data_dir: str | Period) -> DataFrame:
     return spark.read.schema(COUNTRY_ZONES_SCHEMA).parquet(table_path(data_dir, "country_zones"))
 
 

@@ -66,7 +66,12 @@ def ingest_shards(spark: SparkSession, source: str, clean_path: str,
                   quarantine_path: str) -> DataFrame:
     """Load raw export shards from ``source`` into a clean, deduplicated table partitioned
     by shard, sending unusable rows with a reason to a quarantine table."""
-    raw = spark.read.schema(SHOP_EVENTS_SCHEMA).parquet(source).select(*EVENT_COLUMNS)
+    return ingest_events(spark.read.schema(SHOP_EVENTS_SCHEMA).parquet(source), clean_path, quarantine_path)
+
+
+def ingest_events(events: DataFrame, clean_path: str, quarantine_path: str) -> DataFrame:
+    """:func:`ingest_shards` for export rows that are already at hand."""
+    spark, raw = events.sparkSession, events.select(*EVENT_COLUMNS)
     good, bad = split_bad_rows(raw, files_per_shard(spark))
     write_shards(good, clean_path)
     write_shards(bad, quarantine_path)

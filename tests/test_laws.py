@@ -18,7 +18,7 @@ from seqfunnel.sources.report_io import read_report_tsv, write_report_tsv
 from tests.builders import event, write_events
 
 
-def test_clean_names_decode_once_trim_and_are_idempotent(spark, small_dir):
+def test_clean_names_are_decoded_trimmed_and_stay_clean(spark, small_dir):
     assert clean_name_text("Sable Pen Set 4&quot;") == 'Sable Pen Set 4"'
     assert clean_name_text("  Ivory  Vest &#39;Limited&#39; ") == "Ivory Vest 'Limited'"
     assert clean_name_text("Joggers &amp; Lid") == "Joggers & Lid"
