@@ -82,22 +82,3 @@ def deal_pairs(members: DataFrame, keys: list[str], part_size: int) -> DataFrame
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
             .withColumn("low", F.least("part", "other")).withColumn("high", F.greatest("part", "other"))
             .drop("parts", "other"))
-
-
-def join_groups(rows: DataFrame, groups: DataFrame, keys: list[str], size: str) -> DataFrame:
-    """Adds to every row the values of its group: one row of ``groups`` for each value of ``keys``,
-    with its number of rows in ``size``, which isn't added. NULL keys match each other.
-
-    Groups with over a ten-thousandth of all rows, so fewer than ten thousand groups, are shipped to
-    every task; their rows stay where they are. Only the rest are shuffled by their key.
-    """
-    total = groups.agg(F.sum(size)).first()[0] or 0
-    values = [c for c in groups.columns if c not in (*keys, size)]
-    keyed = groups.select(F.struct(*keys).alias("__group"), F.struct(*values).alias("__values"),
-                          (F.col(size) * 10_000 > total).alias("__large"))
-    large, small = keyed.where("__large").drop("__large"), keyed.where("NOT __large").drop("__large")
-    marked = (rows.withColumn("__group", F.struct(*keys))
-              .join(F.broadcast(large), "__group", "left"))
-    rest = marked.where("__values IS NULL").drop("__values").join(small, "__group")
-    return (marked.where("__values IS NOT NULL").unionByName(rest)
-            .select(*rows.columns, *[F.col("__values")[v].alias(v) for v in values]))

@@ -8,7 +8,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from seqfunnel.llm import vector_codes as vc
-from seqfunnel.llm.common import join_groups
 
 
 def plain_codes(rows, parts, entries, rounds):
@@ -69,12 +68,3 @@ def test_odd_vectors(spark, tmp_path):
         spark.createDataFrame(rows, schema).withColumn("vector", F.lit("x")).write.parquet(str(folder / "embeddings.parquet"))
         got = vc.vector_codes(spark, str(folder)).collect()
         assert len(got) == n and all(len(r.code) == 16 and r.label_error == 0 for r in got)
-
-
-def test_groups_of_any_size_get_their_values(spark):
-    rows = spark.range(30_000).select(F.when(F.col("id") % 3 == 0, None).when(F.col("id") % 3 == 1, -1)
-                                      .otherwise(F.col("id")).alias("k"), "id")
-    groups = rows.groupBy("k").agg(F.count("*").alias("n"), F.min("id").alias("least"))
-    got = join_groups(rows, groups, ["k"], "n")
-    assert got.columns == ["k", "id", "least"] and got.count() == 30_000
-    assert got.where("least != CASE WHEN k IS NULL THEN 0 WHEN k = -1 THEN 1 ELSE id END").count() == 0
