@@ -6,11 +6,13 @@ Each job reads the export folder as a file stream and handles every micro-batch
 1. the batch's rows (reduced to what the result needs) are written to a staging table,
    partitioned by the result's partition key and the batch id, so a retried batch
    overwrites exactly its own staging files;
-2. the result partitions touched by the batch are listed (a handful of days, shards or
-   hash buckets, never the rows);
+2. the result partitions touched by the batch are listed (a handful of days or shards,
+   never the rows);
 3. those partitions are recomputed from all staged rows with the batch library and
    replaced in the result table with dynamic partition overwrite.
 
+Shared sessions need no recomputing: the stream itself remembers what it has seen.
+
 Progress lives in the stream checkpoint, so a stopped job resumes at the first
 unfinished batch, and the staged writes make re-running that batch harmless. Rows that
 arrive late simply touch an older partition again, so a day's funnel keeps changing for
@@ -41,7 +43,7 @@ DAILY_FUNNEL_SCHEMA = ("event_day date, item_name string, select_item bigint, "
                        "view_item bigint, add_to_cart bigint, purchase bigint")
 STAGED_ITEMS_SCHEMA = ("user_pseudo_id string, event_timestamp bigint, event_name string, "
                        "item_name string, event_day date")
-SHARED_SCHEMA = "user_pseudo_id string, ga_session_id bigint, n_users bigint, _bucket bigint"
+PAIRS_SCHEMA = "user_pseudo_id string, ga_session_id bigint, _batch int"
 ALERTS_SCHEMA = ("event_day date, select_item bigint, purchase bigint, conversion double, "
                  "baseline double, is_alert boolean")
 
@@ -57,8 +59,10 @@ def _touched(df: DataFrame, col: str) -> list:
 
 
 def run_stream(spark: SparkSession, source: str, state_dir: str,
-               handle: Callable[[DataFrame, int], None], files_per_batch: int = 16) -> None:
-    """Stream the export folder ``source`` through ``handle`` until no file is left.
+               handle: Callable[[DataFrame, int], None], files_per_batch: int = 16,
+               prepare: Callable[[DataFrame], DataFrame] = lambda events: events) -> None:
+    """Stream the export folder ``source`` through ``prepare``, which may keep state, and then
+    batch by batch through ``handle`` until no file is left.
 
     ``state_dir`` holds the stream checkpoint; starting again with the same folder
     resumes from the saved progress.
@@ -66,12 +70,18 @@ def run_stream(spark: SparkSession, source: str, state_dir: str,
     stream = (spark.readStream.schema(SHOP_EVENTS_SCHEMA)
               .option("maxFilesPerTrigger", files_per_batch).parquet(source)
               .select(*EVENT_COLUMNS))
-    query = (stream.writeStream.foreachBatch(handle)
+    query = (prepare(stream).writeStream.foreachBatch(handle)
              .option("checkpointLocation", f"{state_dir}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
 
 
+def read_daily_funnel(spark: SparkSession, path: str) -> DataFrame:
+    """The table kept by :func:`incremental_daily_item_funnel`."""
+    return (spark.read.schema(DAILY_FUNNEL_SCHEMA).parquet(path).where(F.col("select_item").isNotNull())
+            .select(DAY, ITEM, "select_item", "view_item", "add_to_cart", "purchase"))
+
+
 def incremental_daily_item_funnel(spark: SparkSession, source: str, state_dir: str,
                                   result_path: str, files_per_batch: int = 16,
                                   after_batch: Callable[[], None] | None = None) -> DataFrame:
@@ -90,13 +100,15 @@ def incremental_daily_item_funnel(spark: SparkSession, source: str, state_dir: s
                   .where(F.col(DAY).isin(days))
                   .select(USER, "event_timestamp", "event_name", DAY, ITEM))
         best = keep_best(item_attempts(None, items=staged), [USER, ITEM, DAY])
-        _overwrite(count_steps(best, [DAY, ITEM]), result_path, DAY)
+        # A late row can end a day's only attempts. A row without counts for every touched day makes
+        # sure that the day is replaced even if nothing is left of it.
+        emptied = spark.createDataFrame([(d,) for d in days], f"{DAY} date")
+        _overwrite(count_steps(best, [DAY, ITEM]).unionByName(emptied, allowMissingColumns=True), result_path, DAY)
         if after_batch is not None:
             after_batch()
 
     run_stream(spark, source, state_dir, handle, files_per_batch)
-    return spark.read.schema(DAILY_FUNNEL_SCHEMA).parquet(result_path).select(
-        DAY, ITEM, "select_item", "view_item", "add_to_cart", "purchase")
+    return read_daily_funnel(spark, result_path)
 
 
 def streaming_funnel_anomaly_alerts(spark: SparkSession, source: str, state_dir: str,
@@ -114,7 +126,7 @@ def streaming_funnel_anomaly_alerts(spark: SparkSession, source: str, state_dir:
     daily_path = f"{state_dir}/daily_item_funnel"
 
     def refresh() -> None:
-        daily = spark.read.schema(DAILY_FUNNEL_SCHEMA).parquet(daily_path)
+        daily = read_daily_funnel(spark, daily_path)
         per_day = daily.groupBy(DAY).agg(F.sum("select_item").alias("select_item"),
                                          F.sum("purchase").alias("purchase"))
         alerts = funnel_anomalies(with_conversion(per_day))
@@ -126,40 +138,27 @@ def streaming_funnel_anomaly_alerts(spark: SparkSession, source: str, state_dir:
 
 
 def streaming_shared_sessions(spark: SparkSession, source: str, state_dir: str,
-                              result_path: str, buckets: int = 64,
-                              files_per_batch: int = 16) -> DataFrame:
-    """Keep the (user, session id) pairs whose id has several users at ``result_path``
-    while the export streams in. Pairs are hashed into ``buckets`` by session id so a
-    batch recomputes only the buckets its ids fall in."""
-    staged_path = f"{state_dir}/pairs"
-    sid, bucket = "ga_session_id", "_bucket"
+                              result_path: str, files_per_batch: int = 16) -> DataFrame:
+    """Flag the (user, session id) pairs whose id has several users while the export streams in.
+
+    The stream's own state remembers every pair seen, so a micro-batch only writes the pairs that are
+    new: its cost doesn't grow with history. ``result_path`` is the table of all pairs, and what is
+    returned reads the shared ones from it, at any time. Keep the state in RocksDB, as
+    ``build_session`` does; it may outgrow an executor's memory.
+    """
+    sid = "ga_session_id"
+
+    def new_pairs(events: DataFrame) -> DataFrame:
+        return (events.select(USER, session_id().alias(sid)).where(F.col(sid).isNotNull())
+                .dropDuplicates([USER, sid]))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        pairs = (batch.select(USER, session_id().alias(sid)).where(F.col(sid).isNotNull())
-                 .distinct().withColumn(bucket, F.pmod(F.xxhash64(sid), F.lit(buckets)))
-                 .withColumn(BATCH, F.lit(batch_id)))
-        _overwrite(pairs, staged_path, bucket, BATCH)
-        touched = _touched(pairs, bucket)
-        if not touched:
-            return
-        staged = (spark.read.schema(SHARED_SCHEMA.replace("n_users bigint, ", ""))
-                  .parquet(staged_path).where(F.col(bucket).isin(touched))
-                  .select(USER, sid, bucket).distinct())
-        per_sid = staged.groupBy(sid).agg(F.count(USER).alias("n_users"))
-        shared = (staged.join(per_sid, sid).where(F.col("n_users") > 1)
-                  .select(USER, sid, "n_users", bucket))
-        # A touched bucket may have no shared pair yet: keep an empty marker row so the
-        # bucket's partition is replaced too.
-        marker = (spark.createDataFrame([(b,) for b in touched], f"{bucket} long")
-                  .select(F.lit(None).cast("string").alias(USER),
-                          F.lit(None).cast("bigint").alias(sid),
-                          F.lit(None).cast("bigint").alias("n_users"), bucket))
-        _overwrite(shared.unionByName(marker), result_path, bucket)
+        _overwrite(batch.withColumn(BATCH, F.lit(batch_id)), result_path, BATCH)
 
-    run_stream(spark, source, state_dir, handle, files_per_batch)
-    return (spark.read.schema(SHARED_SCHEMA).parquet(result_path)
-            .where(F.col("n_users").isNotNull())
-            .select(USER, sid, "n_users"))
+    run_stream(spark, source, state_dir, handle, files_per_batch, new_pairs)
+    pairs = spark.read.schema(PAIRS_SCHEMA).parquet(result_path).drop(BATCH)
+    shared = pairs.groupBy(sid).agg(F.count(USER).alias("n_users")).where(F.col("n_users") > 1)
+    return pairs.join(shared, sid).select(USER, sid, "n_users")
 
 
 def streaming_event_quality(spark: SparkSession, source: str, state_dir: str,

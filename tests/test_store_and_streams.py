@@ -3,13 +3,14 @@
 import os
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from seqfunnel.plans import funnels, models, quality, sessions
 from seqfunnel.sources.export import read_events, table_path
 from seqfunnel.sources.store import ingest_shards, merge_delivery, read_store
 from seqfunnel.streaming import incremental
-from tests.builders import event, write_events
+from tests.builders import at, event, write_events
 
 
 def same_rows(a, b):
@@ -79,3 +80,38 @@ def test_stream_resumes_from_saved_progress(spark, small_dir, tmp_path):
     again = incremental.streaming_event_quality(spark, src, f"{base}/state", f"{base}/out",
                                                 files_per_batch=40)
     assert same_rows(again, quality.event_quality_report(spark, small_dir))
+
+
+def test_late_row_can_empty_a_day(spark, tmp_path):
+    source = str(tmp_path / "shards")
+
+    def deliver(shard, *rows):
+        part = read_events(spark, write_events(spark, rows, str(tmp_path)))
+        part.withColumn("event_date", F.lit(shard)).coalesce(1).write.mode("append").partitionBy("event_date").parquet(source)
+
+    deliver("20231105", event("u", at(1), "select_item", ["a"]))
+    deliver("20231106", event("u", at(1), "view_item", ["a"]))  # the same instant: neither counts
+    got = incremental.incremental_daily_item_funnel(spark, source, str(tmp_path / "state"), str(tmp_path / "out"), files_per_batch=1)
+    assert got.collect() == []
+
+
+def test_stopped_stream_goes_on_where_it_was(spark, small_dir, tmp_path, monkeypatch):
+    src = shard_folder(spark, small_dir, str(tmp_path))
+    write, left = incremental._overwrite, [2]
+
+    def failing(df, path, *partitions):
+        write(df, path, *partitions)
+        left[0] -= 1
+        if left[0] == 0:
+            raise RuntimeError("stopped")  # after the second batch was written, before it was done
+
+    args = (spark, src, str(tmp_path / "state"), str(tmp_path / "out"))
+    monkeypatch.setattr(incremental, "_overwrite", failing)
+    with pytest.raises(Exception, match="stopped"):
+        incremental.streaming_shared_sessions(*args, files_per_batch=40)
+    monkeypatch.setattr(incremental, "_overwrite", write)
+    incremental.streaming_shared_sessions(*args, files_per_batch=40)
+    pairs = spark.read.parquet(args[3])
+    assert pairs.groupBy("_batch").count().count() > 2
+    want = sessions.users_per_session(spark, small_dir).select("user_pseudo_id", "ga_session_id")
+    assert same_rows(pairs.drop("_batch"), want)
