@@ -261,13 +261,3 @@ def item_attempts(events: DataFrame, steps: Sequence[str] = STEPS, ties: str = "
                             bucket_seconds=bucket_seconds,
                             dedupe_on=[USER, TS, NAME, DAY, ITEM])
     return match_attempts(labelled, seq, steps, gate=[ITEM])
-
-
-def item_funnel_report(events: DataFrame, steps: Sequence[str] = STEPS,
-                       ties: str = "drop", per_day: bool = True,
-                       day: Column | None = None, items: DataFrame | None = None,
-                       bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
-    """Per item, sequences whose best attempt reached each step (unsorted)."""
-    seq = [USER, ITEM, DAY] if per_day else [USER, ITEM]
-    attempts = item_attempts(events, steps, ties, per_day, day, items, bucket_seconds)
-    return count_steps(keep_best(attempts, seq, len(steps)), [ITEM], steps)

@@ -7,6 +7,8 @@ runs, exactly as in the cross-item funnel.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
@@ -15,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seqfunnel.functions.names import STEPS
-from seqfunnel.functions.params import session_id
 from seqfunnel.operators.chains import (
     START,
     absorption_probability,
@@ -37,9 +38,15 @@ from seqfunnel.operators.funnel import (
     step_events,
 )
 from seqfunnel.plans.funnels import cross_item_attempts
+from seqfunnel.plans.sequences import session_step_runs
+from seqfunnel.session import scratch_path
 from seqfunnel.sources.export import read_events
 
 DAY_SEQ = [USER, DAY]
+# How far ahead a purchase is predicted.
+HORIZON_DAYS = 14
+# Stands for the days since the last activity on a user's first day.
+NEVER = 90
 
 
 def daily_step_runs(events: DataFrame) -> DataFrame:
@@ -72,14 +79,6 @@ def markov_removal_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "step string, removal_effect double")
 
 
-def session_step_runs(events: DataFrame) -> DataFrame:
-    rows = (step_events(events, STEPS, extra=[session_id().alias("ga_session_id")])
-            .where(F.col("ga_session_id").isNotNull()))
-    seq = [USER, "ga_session_id"]
-    return prepare_runs(rows, seq, seq, STEPS, "drop",
-                        dedupe_on=[USER, "ga_session_id", TS, NAME])
-
-
 def next_step_examples(events: DataFrame) -> DataFrame:
     """One example per run of a (user, session): the previous and current run names
     (context) and the next run name, or 'end' (target)."""
@@ -121,13 +120,13 @@ def next_step_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_next_step(next_step_examples(read_events(spark, data_dir)))
 
 
-def daily_step_features(events: DataFrame) -> DataFrame:
-    """Per (user, UTC day): that day's step event counts and funnel depth, the user's
-    history up to that day (earlier active days, earlier purchase days), the days left
-    in the observed period, and the label: whether the user purchases on a later day.
+def daily_step_features(events: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
+    """Per (user, UTC day), what was known at the end of the day: its step event counts and funnel
+    depth, earlier active and purchase days, and the days since the last one with step events.
 
-    History windows run over one row per user and day, so a group is at most the
-    number of days observed.
+    ``label`` says whether the user purchases within the next ``horizon`` days. It is NULL where the
+    events end before that. History windows run over one row per user and day, so a group is at most
+    the number of days observed.
     """
     ev = step_events(events).select(USER, DAY, NAME)
     counts = ev.groupBy(USER, DAY).agg(
@@ -136,41 +135,51 @@ def daily_step_features(events: DataFrame) -> DataFrame:
         *DAY_SEQ, F.col("depth").cast("double").alias("depth"))
     # One scalar: the last day with step events.
     last_day = ev.agg(F.max(DAY)).first()[0]
-    history = Window.partitionBy(USER).orderBy(DAY)
+    history = Window.partitionBy(USER).orderBy(F.unix_date(DAY))
     earlier = history.rowsBetween(Window.unboundedPreceding, -1)
-    later = history.rowsBetween(1, Window.unboundedFollowing)
     bought = (F.col("n_purchase") > 0).cast("double")
+    later = F.coalesce(F.max(bought).over(history.rangeBetween(1, horizon)), F.lit(0.0))
+    known = F.date_add(DAY, horizon) <= F.lit(last_day)
     return (counts.join(best, DAY_SEQ, "left")
             .withColumn("depth", F.coalesce("depth", F.lit(0.0)))
             .withColumn("prior_days", (F.row_number().over(history) - 1).cast("double"))
             .withColumn("prior_purchase_days", F.coalesce(F.sum(bought).over(earlier), F.lit(0.0)))
-            .withColumn("days_left", F.datediff(F.lit(last_day), F.col(DAY)).cast("double"))
-            .withColumn("label", F.coalesce(F.max(bought).over(later), F.lit(0.0))))
+            .withColumn("days_since", F.coalesce(F.datediff(DAY, F.lag(DAY).over(history)), F.lit(NEVER)).cast("double"))
+            .withColumn("label", F.when(known, later)))
+
 
+FEATURES = [f"n_{s}" for s in STEPS] + ["depth", "prior_days", "prior_purchase_days", "days_since"]
 
-FEATURES = [f"n_{s}" for s in STEPS] + ["depth", "prior_days", "prior_purchase_days", "days_left"]
 
+def fit_propensity(features: DataFrame, split: str | None = None, horizon: int = HORIZON_DAYS,
+                   columns: Sequence[str] = FEATURES):
+    """Logistic regression of the label on daily step activity.
 
-def fit_propensity(features: DataFrame):
-    """Logistic regression of the later-purchase label on daily step activity."""
-    assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
+    With a day ``split`` it learns what could be known by then: only from days whose whole horizon
+    lies before the end of the split day.
+    """
+    known = features.where(F.col("label").isNotNull())
+    if split is not None:
+        known = known.where(F.date_add(DAY, horizon) <= F.lit(split).cast("date"))
+    assembler = VectorAssembler(inputCols=list(columns), outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
-    return Pipeline(stages=[assembler, lr]).fit(features)
+    return Pipeline(stages=[assembler, lr]).fit(known)
 
 
 def score_propensity(model, features: DataFrame) -> DataFrame:
-    """Add ``purchase_probability``, the modelled chance of the positive label."""
+    """Add ``purchase_probability``, the modelled chance of a purchase within the horizon."""
     scored = model.transform(features)
     positive = vector_to_array(F.col("probability"))[1]
     return scored.select(USER, DAY, *FEATURES, "label", positive.alias("purchase_probability"))
 
 
-def purchase_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score each (user, day) with the modelled chance of a purchase on a later day,
-    trained on the daily step activity of all user-days."""
-    features = daily_step_features(read_events(spark, data_dir)).cache()
-    model = fit_propensity(features)
-    return score_propensity(model, features)
+def purchase_propensity_model(spark: SparkSession, data_dir: str, split: str | None = None) -> DataFrame:
+    """Score each (user, day) with the chance of a purchase in the next two weeks, by a model of all
+    days whose outcome is known (by the day ``split``, if given)."""
+    path = scratch_path(spark, "step-features")
+    daily_step_features(read_events(spark, data_dir)).write.parquet(path)
+    features = spark.read.parquet(path)
+    return score_propensity(fit_propensity(features, split), features)
 
 
 def daily_conversion(events: DataFrame) -> DataFrame:

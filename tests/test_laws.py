@@ -1,6 +1,7 @@
 """Laws, round trips and brute-force checks for jobs without reference SQL."""
 
 import csv
+import datetime as dt
 import io
 import os
 from datetime import date
@@ -15,7 +16,7 @@ from seqfunnel.plans import durations, funnels, models, quality, sequences, sess
 from seqfunnel.plans.quality import parse_event_times
 from seqfunnel.sources.export import read_events, union_batches
 from seqfunnel.sources.report_io import read_report_tsv, write_report_tsv
-from tests.builders import event, write_events
+from tests.builders import DAY0, at, event, write_events
 
 
 def test_clean_names_are_decoded_trimmed_and_stay_clean(spark, small_dir):
@@ -183,14 +184,35 @@ def test_next_step_model_beats_the_constant_guess_on_held_out_sessions(spark):
     assert acc >= constant
 
 
-def test_propensity_scores_rank_later_buyers_higher_out_of_time(spark):
+def test_propensity_model_beats_the_calendar_after_the_split(spark):
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
-    data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
-    feats = models.daily_step_features(read_events(spark, data))
-    model = models.fit_propensity(feats.where("event_day < '2023-12-01'"))
-    scored = model.transform(feats.where("event_day >= '2023-12-01'"))
-    auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(scored)
-    assert auc > 0.5
+    data, split = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"), "2023-11-30"
+    feats = models.daily_step_features(read_events(spark, data)).withColumn("date", F.unix_date("event_day").cast("double")).cache()
+    later = feats.where(F.col("label").isNotNull() & (F.col("event_day") > split))
+    judge = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction")
+    auc = judge.evaluate(models.fit_propensity(feats, split).transform(later))
+    by_date = judge.evaluate(models.fit_propensity(feats, split, columns=["date"]).transform(later))
+    feats.unpersist()
+    assert auc > by_date
+
+
+def test_propensity_labels_look_a_fixed_time_ahead(spark, tmp_path):
+    def on(day, name, user="1.1"):
+        return event(user, at(0, DAY0 + dt.timedelta(days=day)), name, ["a"])
+    rows = [on(0, "view_item"), on(13, "view_item"), on(14, "purchase"), on(16, "view_item"), on(30, "view_item", "2.2")]
+    feats = models.daily_step_features(read_events(spark, write_events(spark, rows, str(tmp_path))))
+    got = {((r.event_day - DAY0.date()).days, r.user_pseudo_id): (r.prior_days, r.days_since, r.label) for r in feats.collect()}
+    assert got == {(0, "1.1"): (0, 90, 1), (13, "1.1"): (1, 13, 1), (14, "1.1"): (2, 1, 0), (16, "1.1"): (3, 2, 0), (30, "2.2"): (0, 90, None)}
+    # The outcome of day 13 is settled on day 27: by day 26, only day 0 can be learned from.
+    used = []
+    class Seen(Exception): ...
+    def fit(self, known):
+        used.extend((r.event_day - DAY0.date()).days for r in known.collect())
+        raise Seen
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Seen):
+        patch.setattr(models.Pipeline, "fit", fit)
+        models.fit_propensity(feats, str(DAY0.date() + dt.timedelta(days=26)))
+    assert used == [0]
 
 
 def test_approximate_counts_are_within_their_bounds(spark, small_dir):
