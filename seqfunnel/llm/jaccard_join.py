@@ -106,24 +106,30 @@ def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat, pa.int64()))
 
 
-def _sketcher(k: int, percent: int):
+def _sketcher(k: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [shingle_set(text.as_py(), k) for text in batch.column("text")]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), batch.column("text_hash"), pa.array(map(len, sets), pa.int64()),
+                 pa.array(map(_node, sets), pa.int64()), _lists([parity_sketch(s) if len(s) else s for s in sets])],
+                names=["doc_id", "text_hash", "n", "node", "sketch"])
+    return run
+
+
+def _part_maker(k: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         starts = band_starts(1000)
         for batch in batches:
-            sizes, nodes, keys, sketches = [], [], [], []
+            nodes, keys = [], []
             for text in batch.column("text"):
                 found = shingle_set(text.as_py(), k)
                 if len(found) >= starts[-1]:
                     starts = band_starts(len(found))
-                sizes.append(len(found))
-                nodes.append(_node(found))
-                some = len(found) > 0
-                keys.append(part_keys(found, percent, starts) if some else found)
-                sketches.append(parity_sketch(found) if some else found)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("text_hash"), pa.array(sizes, pa.int64()),
-                 pa.array(nodes, pa.int64()), _lists(keys), _lists(sketches)],
-                names=["doc_id", "text_hash", "n", "node", "keys", "sketch"])
+                if len(found):
+                    nodes.append(_node(found))
+                    keys.append(part_keys(found, percent, starts))
+            yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), _lists(keys)], names=["node", "keys"])
     return run
 
 
@@ -233,10 +239,12 @@ def jaccard_components(spark: SparkSession, docs: DataFrame, shingle_words: int
     texts = docs.select("doc_id", text_hash().alias("text_hash"), F.col("text").cast("string").alias("text"))
     id_type = texts.schema["doc_id"].dataType.simpleString()
     rows = work.save(texts.mapInArrow(
-        _sketcher(shingle_words, percent),
-        f"doc_id {id_type}, text_hash long, n long, node long, keys array<long>, sketch array<long>"))
+        _sketcher(shingle_words), f"doc_id {id_type}, text_hash long, n long, node long, sketch array<long>"))
 
-    parts = rows.select(F.explode("keys").alias("key"), "node")
+    # The keys take more room than the texts, and few are shared. They are made again where they are
+    # needed a second time, which costs less than keeping them.
+    parts = (texts.select("text").mapInArrow(_part_maker(shingle_words, percent), "node long, keys array<long>")
+             .select(F.explode("keys").alias("key"), "node"))
     shared = (parts.groupBy("key")
               .agg(F.min("node").alias("_first"), F.max("node").alias("_last"), F.count(F.lit(1)).alias("_size"))
               .where("_first != _last").select("key", "_size"))
