@@ -28,7 +28,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seqfunnel.llm.common import Workspace, deal_pairs, keep_rows, read_table, text_hash
+from seqfunnel.llm.common import Workspace, keep_rows, read_table, text_hash
 from seqfunnel.llm.shingles import mix, shingle_set
 from seqfunnel.operators.graph import connected_components
 from seqfunnel.operators.lookup import broadcast_if_small
@@ -209,18 +209,38 @@ def _compare_sketches(percent: int):
     return run
 
 
+def _deal_blocks(members: DataFrame) -> DataFrame:
+    """Spreads the comparison of each group's components over blocks of two parts.
+
+    Most large groups are one component of copies and a few strangers. Nodes of the largest component
+    (``main``, with ``main_size`` of the group's ``size`` nodes) are linked already, so they only meet
+    the parts that the other nodes are dealt into: a copy has one row for each of those, mostly one.
+    """
+    def parts(nodes: Column) -> Column:
+        return F.ceil(nodes / PART_NODES).cast("int")
+
+    others, mains = parts(F.col("size") - F.col("main_size")), parts(F.col("main_size"))
+    is_main, spread = F.col("component") == F.col("main"), F.xxhash64("node")
+    part = F.when(is_main, others + F.pmod(spread, mains)).otherwise(F.pmod(spread, others)).cast("int")
+    met = F.sequence(F.lit(0), F.when(is_main, others).otherwise(others + mains) - 1)
+    return (members.withColumn("part", part).withColumn("_met", F.explode(met))
+            .withColumn("low", F.least("part", "_met")).withColumn("high", F.greatest("part", "_met"))
+            .select("key", "node", "component", "part", "low", "high"))
+
+
 def _pairs_across(placed: DataFrame, info: DataFrame, percent: int) -> DataFrame:
     """(a, b), a < b: nodes that share a part but not a component, and may link. Small groups are
     joined; large ones are compared in blocks, which return only pairs with close sketches."""
-    split = (placed.groupBy("key").agg(F.count(F.lit(1)).alias("size"), F.min("component").alias("_lo"),
-                                       F.max("component").alias("_hi"))
-             .where("_lo != _hi and size > 2").select("key", "size"))
+    largest = F.max(F.struct(F.col("count").alias("main_size"), F.col("component").alias("main")))
+    split = (placed.groupBy("key", "component").count()
+             .groupBy("key").agg(F.sum("count").alias("size"), largest.alias("_main"))
+             .select("key", "size", "_main.*").where("main_size < size and size > 2"))
     open_groups = placed.join(split, "key")
-    small = open_groups.where(F.col("size") <= SMALL_GROUP).drop("size")
+    small = open_groups.where(F.col("size") <= SMALL_GROUP).select("key", "node", "component")
     other = small.select("key", F.col("node").alias("b"), F.col("component").alias("_other"))
     pairs = (small.join(other, "key").where((F.col("node") < F.col("b")) & (F.col("component") != F.col("_other")))
              .select(F.col("node").alias("a"), "b"))
-    large = deal_pairs(open_groups.where(F.col("size") > SMALL_GROUP).drop("size"), ["key"], PART_NODES)
+    large = _deal_blocks(open_groups.where(F.col("size") > SMALL_GROUP))
     blocks = (large.join(info.dropDuplicates(["node"]), "node").groupBy("key", "low", "high")
               .applyInArrow(_compare_sketches(percent), "a long, b long"))
     return pairs.unionByName(blocks).distinct()

@@ -68,10 +68,25 @@ def test_large_groups_compared_in_blocks_find_the_same(spark, monkeypatch):
         return {r.doc_id: r.component_id for r in found}
 
     in_blocks = groups()
+    monkeypatch.setattr(jaccard_join, "PART_NODES", 3)
+    assert in_blocks == groups()
     monkeypatch.setattr(jaccard_join, "SMALL_GROUP", 10_000)
     assert in_blocks == groups()
 
 
+def test_blocks_meet_all_but_the_main_component_itself(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "PART_NODES", 4)
+    rows = [(1, n, 0 if n < 50 else n, 0, 50, 57) for n in range(57)]
+    members = spark.createDataFrame(rows, "key long, node long, component long, main long, main_size long, size long")
+    dealt = jaccard_join._deal_blocks(members).collect()
+    assert len(dealt) == 50 * 2 + 7 * (2 + 13)
+    blocks = {}
+    for r in dealt:
+        blocks.setdefault((r.low, r.high), set()).add(r.node)
+    met = {(a, b) for nodes in blocks.values() for a in nodes for b in nodes if a < b}
+    assert met >= {(a, b) for b in range(50, 57) for a in range(b)}
+
+
 def test_passages_found_wherever_they_are_pasted(spark):
     rng = random.Random(3)
     passage, rows = sentence(rng, 80), []
