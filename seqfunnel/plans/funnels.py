@@ -40,6 +40,7 @@ from seqfunnel.sources.export import (
     read_events,
     read_item_catalog,
     scan_shard_range,
+    union_batches,
 )
 from seqfunnel.sources.report_io import write_report_tsv
 
@@ -64,6 +65,23 @@ def item_funnel(spark: SparkSession, data_dir: str, lo: str | None = None,
     return report
 
 
+def funnel_entry_comparison(spark: SparkSession, data_dir: str, steps: Sequence[str] = STEPS) -> DataFrame:
+    """The item funnel for attempts that start at each step but the last, to judge the entry step.
+
+    Each funnel only knows its own steps, so earlier ones neither break a run nor make an instant
+    ambiguous. Their counts are NULL.
+    """
+    events = read_events(spark, data_dir)
+
+    def entered_at(first: int) -> DataFrame:
+        own = steps[first:]
+        counts = count_steps(keep_best(item_attempts(events, own), ITEM_SEQ, len(own)), [ITEM], own)
+        return counts.select(F.lit(steps[first]).alias("entry_step"), ITEM,
+                             *[F.col(s) if s in own else F.lit(None).cast("bigint").alias(s) for s in steps])
+
+    return union_batches(*[entered_at(i) for i in range(len(steps) - 1)])
+
+
 def best_attempt_table(events: DataFrame, steps: Sequence[str] = STEPS) -> DataFrame:
     """The kept attempt per (user, item, day) with named step times and depth."""
     return step_times(keep_best(item_attempts(events, steps), ITEM_SEQ, len(steps)), steps)

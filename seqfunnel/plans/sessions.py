@@ -13,15 +13,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seqfunnel.functions.params import session_id, session_number
+from seqfunnel.functions.params import event_param, session_id, session_number
 from seqfunnel.functions.time import micros_to_ts, time_bucket, utc_day
 from seqfunnel.operators.funnel import BUCKET, DEFAULT_BUCKET_SECONDS, NAME, TS, USER
 from seqfunnel.operators.graph import connected_components
 from seqfunnel.operators.scan import idle_gap, segment_sequence
+from seqfunnel.schema import EVENT_COLUMNS
 from seqfunnel.sources.export import read_events
 
 SID = "ga_session_id"
 DEFAULT_USER = "2000000007.1690000000"
+# A longer session counts as engaged.
+TEN_SECONDS_MICROS = 10 * 1_000_000
 THIRTY_MINUTES_MICROS = 30 * 60 * 1_000_000
 
 
@@ -111,6 +114,26 @@ def session_device_switches(spark: SparkSession, data_dir: str) -> DataFrame:
             .where(F.size("categories") > 1))
 
 
+def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per client and reported session: its span, landing and exit page, page views,
+    engagement and purchase. Resent rows count once; pages are addresses without parameters."""
+    rows = (read_events(spark, data_dir).withColumn(SID, session_id())
+            .where(F.col(USER).isNotNull() & F.col(SID).isNotNull()).dropDuplicates(EVENT_COLUMNS))
+    address = event_param("page_location", "string_value")
+    page = F.substring_index(F.substring_index(address, "?", 1), "#", 1)
+    viewed = F.when((F.col(NAME) == "page_view") & F.col("page").isNotNull(), F.lit(True))
+    summary = rows.withColumn("page", page).groupBy(USER, SID).agg(
+        F.min(TS).alias("_start"), F.max(TS).alias("_end"),
+        F.min(F.when(viewed, F.struct(TS, "page")))["page"].alias("landing_page"),
+        F.min(F.when(viewed, F.struct(-F.col(TS), F.col("page"))))["page"].alias("exit_page"),
+        F.count(F.when(F.col(NAME) == "page_view", 1)).alias("page_views"),
+        F.sum(F.coalesce(event_param("engagement_time_msec"), F.lit(0))).alias("engagement_msec"),
+        F.max(F.col(NAME) == "purchase").alias("purchased"))
+    engaged = F.col("purchased") | (F.col("page_views") >= 2) | (F.col("_end") - F.col("_start") > TEN_SECONDS_MICROS)
+    return summary.select(USER, SID, micros_to_ts("_start").alias("start_ts"), micros_to_ts("_end").alias("end_ts"),
+                          "landing_page", "exit_page", "page_views", "engagement_msec", "purchased", engaged.alias("engaged"))
+
+
 def daily_active_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC day: distinct clients, distinct reported session ids and rows."""
     ev = read_events(spark, data_dir).select(utc_day(TS).alias("event_day"), USER,
