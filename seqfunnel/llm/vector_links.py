@@ -49,9 +49,10 @@ def unit_rows(vectors: list, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def draw_pivots(spark: SparkSession, vectors: DataFrame, width: int, n_rows: int) -> np.ndarray:
-    """Reference points: vectors taken by a hash, without those close to an earlier one."""
+    """Reference points: distinct vectors taken by a hash, without those close to an earlier one. A
+    vector that fills half of the table is drawn once, like any other."""
     wanted = min(MOST_PIVOTS, max(64, int(PIVOTS_PER_ROOT * n_rows ** 0.5)))
-    drawn = (vectors.select("vector", F.xxhash64("vector").alias("h")).orderBy("h")
+    drawn = (vectors.select("vector").distinct().withColumn("h", F.xxhash64("vector")).orderBy("h")
              .limit(DRAWN * wanted).select("vector").toArrow())
     rows, usable = unit_rows(drawn["vector"].to_pylist(), width)
     chosen = np.empty((0, width))
