@@ -64,9 +64,14 @@ class AdditiveModel:
     def bins(self, features: np.ndarray) -> np.ndarray:
         return np.stack([np.searchsorted(e, x, side="right") for e, x in zip(self.edges, features.T, strict=True)], 1)
 
+    def coarse(self, bins: np.ndarray) -> np.ndarray:
+        """The bins of the pair tables. They share out the bins that a feature has, so that one with
+        few values keeps them apart."""
+        return bins * PAIR_BINS // np.maximum([len(e) + 1 for e in self.edges], PAIR_BINS)
+
     def _sum(self, bins: np.ndarray) -> np.ndarray:
         total = self.base + self.tables[np.arange(len(self.edges)), bins].sum(1)
-        coarse = bins * PAIR_BINS // BINS
+        coarse = self.coarse(bins)
         for (i, j), table in self.pairs.items():
             total += table[coarse[:, i], coarse[:, j]]
         return total
@@ -86,7 +91,7 @@ def fit(features: np.ndarray, labels: np.ndarray) -> AdditiveModel:
     if not len(labels):
         return model
     bins = model.bins(features)
-    coarse = bins * PAIR_BINS // BINS
+    coarse = model.coarse(bins)
     total = model._sum(bins)
 
     def sums(where: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:

@@ -25,13 +25,19 @@ BOXES = frozenset("""html body div section article main nav aside header footer
     ul ol dl table tbody thead tfoot figure details""".split())
 # A new one of these ends an open one of the same group.
 ENDS = [frozenset(["li"]), frozenset(["dt", "dd"]), frozenset(["tr"]), frozenset(["td", "th"]), frozenset(["option"])]
-# Names of elements, classes, ids and roles that say a box isn't part of the article.
+# Words in the names of elements, classes, ids and roles that say a box isn't part of the article.
 FURNITURE = frozenset("""nav aside footer form dialog menu ad ads advert adverts advertisement sponsored promo
     banner cookie cookies consent notice sidebar navbar navigation breadcrumb breadcrumbs comment comments
     respond share sharing social related newsletter subscribe popup modal widget contentinfo
     complementary""".split())
 # The same outside of the article only, which may have a header of its own.
 OUTER_FURNITURE = frozenset(["header", "masthead"])
+# Words that only say that a box holds things: ``related-posts`` is furniture, ``related-work`` isn't.
+HOLDERS = frozenset("""area articles bar block box button buttons container content form group inner item items
+    left link links list main menu message outer panel posts right section site slot stories thread top unit
+    wrap wrapper""".split())
+# Of a page without a marked article, the smallest box with this share of its prose is the article.
+PROSE_SHARE = 0.9
 
 
 @dataclass
@@ -39,18 +45,25 @@ class Box:
     parent: int
     tag: str
     names: frozenset[str]
-    whole_names: frozenset[str]
+    furniture: bool
     prose: int = 0
     parts: list[str] = field(default_factory=list)
     texts: list[str] = field(default_factory=list)
     key: int = 0
 
 
+def says_furniture(name: str) -> bool:
+    """Whether a whole name stands for furniture: ``comment-list`` does, while ``has-sidebar`` and
+    ``content-with-comments`` only tell what else a box holds."""
+    found = [x for x in re.split(r"[^a-z]+", name) if x]
+    return not FURNITURE.isdisjoint(found) and all(x in FURNITURE or x in HOLDERS for x in found)
+
+
 class Page:
     """The text blocks of a page in order, each with the box that it stands in."""
 
     def __init__(self, source: str):
-        self.boxes = [Box(-1, "", frozenset(), frozenset())]
+        self.boxes = [Box(-1, "", frozenset(), False)]
         self.blocks: list[tuple[str, int]] = []
         self._open: list[tuple[str, int]] = [("", 0)]
         self._text: list[str] = []
@@ -92,11 +105,9 @@ class Page:
             self._open.pop()
             box = self._open[-1][1]
         if tag in BOXES:
-            names, whole_names = {tag}, {tag}
-            for _, value in _ATTRIBUTE.findall(rest):
-                names.update(x for x in re.split(r"[^a-z]+", value.lower()) if x)
-                whole_names.update(value.lower().strip("\"'").split())
-            self.boxes.append(Box(box, tag, frozenset(names), frozenset(whole_names)))
+            whole = {tag}.union(*(value.lower().strip("\"'").split() for _, value in _ATTRIBUTE.findall(rest)))
+            names = frozenset(x for name in whole for x in re.split(r"[^a-z]+", name) if x)
+            self.boxes.append(Box(box, tag, names, any(map(says_furniture, whole))))
             box = len(self.boxes) - 1
         else:
             self.boxes[box].parts.append(tag)
@@ -111,22 +122,24 @@ class Page:
                 return
 
     def _article(self) -> set[int]:
-        """The boxes that hold the article: marked as such, or with the most prose. In the second case
-        the names of the boxes around it don't count."""
-        self.wrappers: set[int] = set()
-        marked = {i for i, b in enumerate(self.boxes) if b.tag in ("article", "main") or "main" in b.names}
-        if any(not any(self.is_furniture(b, True) for b in self.around(i)) for i in marked):
-            return {i for i in marked if not self.is_furniture(i, True)}
-        free = [i for i in range(len(self.boxes)) if self.may_wrap(i)]
-        self.wrappers = set(self.around(max(free, key=lambda i: self.boxes[i].prose)))
-        return {min(self.wrappers & marked, default=max(self.wrappers))}
-
-    def may_wrap(self, box: int) -> bool:
-        """Whether the article may stand in the box: no box around it is furniture by a whole name.
-        ``has-sidebar`` and ``content-with-comments`` only tell what else the box holds, and a form
-        or the body may hold the whole page."""
-        return not any(self.boxes[b].whole_names & FURNITURE for b in self.around(box)
-                       if self.boxes[b].tag not in ("html", "body", "form"))
+        """The boxes that hold the article: those marked as such, or the smallest with nearly all prose."""
+        free = self._free_boxes()
+        marked = {i for i in free if self.boxes[i].tag in ("article", "main") or "main" in self.boxes[i].names}
+        self.marked = bool(marked)
+        if marked:
+            return marked
+        prose = [b.prose if i in free else 0 for i, b in enumerate(self.boxes)]
+        for i in range(len(prose) - 1, 0, -1):
+            prose[self.boxes[i].parent] += prose[i]
+        return {max(i for i, n in enumerate(prose) if n >= PROSE_SHARE * prose[0])} if prose[0] else {0}
+
+    def _free_boxes(self) -> set[int]:
+        """The boxes that neither are furniture nor stand in any. A form may hold the whole page."""
+        free = {0}
+        for i, box in enumerate(self.boxes[1:], 1):
+            if box.parent in free and (not box.furniture or box.tag in ("html", "body", "form")):
+                free.add(i)
+        return free
 
     def around(self, box: int) -> list[int]:
         """The box and those around it, innermost first."""
@@ -136,32 +149,43 @@ class Page:
             box = self.boxes[box].parent
         return found
 
-    def is_furniture(self, box: int, inside: bool) -> bool:
-        names = self.boxes[box].names
-        return bool(names & FURNITURE) or (not inside and bool(names & OUTER_FURNITURE))
+    def _is_furniture(self, box: int) -> bool:
+        if box in self.wrappers:
+            return False
+        if box in self.inside:
+            return self.boxes[box].furniture
+        return not self.boxes[box].names.isdisjoint(FURNITURE | OUTER_FURNITURE)
 
     def _name_boxes(self) -> None:
         """Hash each subtree: outside of the article its elements and class names, with repeats
-        as one; inside its texts too, so that only repeated content counts. Boxes around the
-        article, and its own, get no key."""
+        as one; inside its texts too, so that only repeated content counts. The same goes for
+        paragraphs outside if no article is marked. Boxes around the article, and its own, get no key."""
         article = self._article()
-        spared = {b for a in article for b in self.around(a)}
-        self.inside = {i for i in range(len(self.boxes)) if article & set(self.around(i))}
+        self.wrappers = {b for a in article for b in self.around(a)}
+        self.inside = set(article)
+        for i, box in enumerate(self.boxes):
+            if box.parent in self.inside and not (box.tag == "header" and self.boxes[box.parent].tag in ("", "html", "body")):
+                self.inside.add(i)
         shapes: list[list[str]] = [sorted(set(b.parts)) for b in self.boxes]
         for i in range(len(self.boxes) - 1, 0, -1):
             box = self.boxes[i]
-            texts = "\n".join(box.texts) if i in self.inside else ""
+            texts = "\n".join(box.texts) if i in self.inside or (not self.marked and "p" in box.parts) else ""
             shape = f"{box.tag}.{'.'.join(sorted(box.names))}({','.join(sorted(set(shapes[i])))}){texts}"
             shapes[box.parent].append(shape if len(shape) < 64 else str(xxhash.xxh3_64_intdigest(shape)))
-            if i not in spared:
+            if i not in self.wrappers:
                 box.key = xxhash.xxh3_64_intdigest(shape) - 2**63
 
-    def parts(self) -> list[tuple[str, bool, list[int]]]:
-        """(text, is furniture by name, keys of the boxes around it) of each block in order."""
-        known: dict[int, tuple[bool, list[int]]] = {}
-        for _, box in self.blocks:
-            if box not in known:
-                around = self.around(box)
-                known[box] = (any(self.is_furniture(b, b in self.inside) for b in around if b not in self.wrappers),
-                              [self.boxes[b].key for b in around if self.boxes[b].key])
-        return [(text, *known[box]) for text, box in self.blocks]
+    def parts(self) -> list[tuple[str, list[int]]]:
+        """(text, keys of the boxes around it) of each block in order, without furniture. Names
+        never take the whole article away: if all of it is in boxes named as furniture, it stays."""
+        furniture = [any(map(self._is_furniture, self.around(box))) for _, box in self.blocks]
+        own = [i for i, (_, box) in enumerate(self.blocks) if box in self.inside]
+        if all(furniture[i] for i in own):
+            for i in own:
+                furniture[i] = False
+        return [(text, [self.boxes[b].key for b in self.around(box) if self.boxes[b].key])
+                for (text, box), gone in zip(self.blocks, furniture, strict=True) if not gone]
+
+    def article_hash(self) -> int:
+        """Tells articles apart by their texts."""
+        return xxhash.xxh3_64_intdigest("\n".join(text for text, box in self.blocks if box in self.inside)) - 2**63

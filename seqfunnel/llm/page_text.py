@@ -1,10 +1,10 @@
 """The main text of web pages, found by removing each site's template.
 
 Pages are split into text blocks and the boxes (element subtrees) around them. A box that
-recurs on many pages of its host is part of the site's template: a menu, a header, a notice.
-Spark counts the boxes' hashes per host and the blocks inside such boxes are dropped. Boxes
-whose names say what they are (``nav``, ``class="ad"``) go on any page, so that a host with few
-pages is cleaned too.
+recurs beside different articles of its host is part of the site's template: a menu, a header, a
+notice. Spark counts the boxes' hashes per host and the blocks inside such boxes are dropped.
+Copies of one page count once, as their boxes recur with the article. Boxes whose names say what
+they are (``nav``, ``class="ad"``) go on any page, so that a host with few pages is cleaned too.
 """
 
 from __future__ import annotations
@@ -12,31 +12,31 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seqfunnel.llm.common import Workspace, read_table, text_or_empty
 from seqfunnel.llm.page_parts import Page
-from seqfunnel.operators.lookup import broadcast_if_small
+from seqfunnel.operators.lookup import join_groups
 
-# A box belongs to the template if it is on this many pages and this share of the host's pages.
-TEMPLATE_PAGES = 3
-TEMPLATE_SHARE = 0.2
-# Templates are sent to every task up to this many hosts. By the share above, a host has at most
-# five times as many template boxes as its pages have boxes on average.
-BROADCAST_MAX_HOSTS = 20_000
+# A box belongs to the template if it stands beside this many different articles of its host.
+TEMPLATE_ARTICLES = 3
 
-_BLOCKS = "array<struct<text string, furniture boolean, boxes array<long>>>"
+_BLOCKS = "array<struct<text string, boxes array<long>>>"
 
 
 def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    kind = pa.list_(pa.struct([("text", pa.string()), ("furniture", pa.bool_()), ("boxes", pa.list_(pa.int64()))]))
+    kind = pa.list_(pa.struct([("text", pa.string()), ("boxes", pa.list_(pa.int64()))]))
+    row = TaskContext.get().partitionId() << 33
     for batch in batches:
-        blocks = [[{"text": t, "furniture": f, "boxes": b} for t, f, b in Page(source.as_py()).parts()]
-                  for source in batch.column("html")]
+        pages = [Page(source.as_py()) for source in batch.column("html")]
+        blocks = [[{"text": t, "boxes": b} for t, b in page.parts()] for page in pages]
         yield pa.RecordBatch.from_arrays(
-            [*(batch.column(c) for c in ("page_id", "url", "host")), pa.array(blocks, kind)],
-            names=["page_id", "url", "host", "blocks"])
+            [*(batch.column(c) for c in ("page_id", "url", "host")), pa.array(range(row, row + len(pages)), pa.int64()),
+             pa.array([page.article_hash() for page in pages], pa.int64()), pa.array(blocks, kind)],
+            names=["page_id", "url", "host", "row", "article", "blocks"])
+        row += len(pages)
 
 
 def main_text(spark: SparkSession, pages: DataFrame) -> DataFrame:
@@ -51,15 +51,16 @@ def main_text(spark: SparkSession, pages: DataFrame) -> DataFrame:
     rows = pages.select("page_id", "url", host.alias("host"), text_or_empty("html").alias("html"))
     types = {name: rows.schema[name].dataType.simpleString() for name in ("page_id", "url")}
     split = work.save(rows.mapInArrow(_split, f"page_id {types['page_id']}, url {types['url']}, host string, "
-                                      f"blocks {_BLOCKS}"))
-    boxes = split.select("host", F.explode(F.array_distinct(F.flatten("blocks.boxes"))).alias("box"))
-    sizes = split.groupBy("host").agg(F.count(F.lit(1)).alias("n_pages"))
-    template = (boxes.groupBy("host", "box").agg(F.count(F.lit(1)).alias("n")).join(sizes, "host")
-                .where((F.col("n") >= TEMPLATE_PAGES) & (F.col("n") >= TEMPLATE_SHARE * F.col("n_pages")))
-                .groupBy("host").agg(F.collect_set("box").alias("template")))
-    kept = F.filter("blocks", lambda b: ~b["furniture"] & ~F.arrays_overlap(
-        b["boxes"], F.coalesce("template", F.array().cast("array<long>"))))
-    return (split.join(broadcast_if_small(work.save(template), BROADCAST_MAX_HOSTS), "host", "left")
+                                      f"row long, article long, blocks {_BLOCKS}"))
+    boxes = split.select("host", "row", "article", F.explode(F.array_distinct(F.flatten("blocks.boxes"))).alias("box"))
+    template = work.save(
+        boxes.groupBy("host", "box", "article").agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("host", "box").agg(F.count(F.lit(1)).alias("articles"), F.sum("n").alias("n"))
+        .where(F.col("articles") >= TEMPLATE_ARTICLES))
+    found = (join_groups(boxes.select("host", "row", "box"), template, ["host", "box"], "n")
+             .groupBy("row").agg(F.collect_list("box").alias("template")))
+    kept = F.filter("blocks", lambda b: F.col("template").isNull() | ~F.arrays_overlap(b["boxes"], F.col("template")))
+    return (split.join(found, "row", "left")
             .select("page_id", "url", F.array_join(kept["text"], " ").alias("text"))
             .withColumn("n_chars", F.length("text").cast("long")))
 

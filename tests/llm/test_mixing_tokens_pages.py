@@ -64,8 +64,31 @@ def test_page_text(spark):
 def test_names_of_wrappers_do_not_drop_the_article(wrapped):
     page = Page(f"<html>{wrapped}<div class='comments'><p>A much longer comment</p></div><div class='related-posts'>"
                 "<article><p>Another</p></article></div></body></html>")
-    kept = [text for text, furniture, _ in page.parts() if not furniture]
-    assert kept == ["The story"]
+    assert [text for text, _ in page.parts()] == ["The story"]
+
+
+@pytest.mark.parametrize("body", [
+    "<article><div class='entry-content has-sidebar'><p>The story</p></div></article>",
+    "<article><section class='ad-hoc-report'><p>The</p></section><section id='related-work'><p>story</p></section></article>",
+    "<article><div class='widget'><p>The story</p></div></article>",
+    "<article><p>The story</p><div class='comment-list'><p>Much longer words of a reader</p></div></article>",
+    "<header><p>Our shop</p></header><section><p>The</p></section><section><p>story</p></section><footer><p>us</p></footer>"])
+def test_names_inside_the_article(body):
+    assert " ".join(text for text, _ in Page(f"<html><body>{body}</body></html>").parts()) == "The story"
+
+
+def test_only_boxes_beside_different_articles_are_template(spark):
+    """Copies of one page keep their text; a menu on a tenth of the pages goes."""
+    def page(i: int) -> str:
+        menu = "<div><a href='/'>Home</a></div>" if i % 10 == 0 else ""
+        return f"<body>{menu}<article><h1>Title {i}</h1><div><p>Story {i}.</p></div></article></body>"
+    rows = [(i, f"https://a.example/{i}", page(i)) for i in range(100)]
+    rows += [(i, f"https://b.example/{i}", page(1)) for i in range(100, 104)]
+    rows += [(i, f"https://c.example/{i}", f"<body><section><p>One {i}.</p></section><section><p>Two {i}.</p></section>")
+             for i in range(104, 110)]
+    found = page_text.main_text(spark, spark.createDataFrame(rows, "page_id long, url string, html string"))
+    expected = {i: f"Title {i} Story {i}." for i in range(100)} | {i: "Title 1 Story 1." for i in range(100, 104)}
+    assert {r.page_id: r.text for r in found.collect()} == expected | {i: f"One {i}. Two {i}." for i in range(104, 110)}
 
 
 def test_pipeline_stages_keep_columns(spark, tmp_path):

@@ -107,3 +107,11 @@ def test_quality_on_held_out_texts(spark):
     labels = spark.createDataFrame([(i, i % 2) for i in range(120)], "doc_id long, label int")
     scored = text_quality.score_quality(spark, docs(spark, rows), labels).where("doc_id >= 120").collect()
     assert sum((r.score >= 0.5) == (r.doc_id % 2 == 1) for r in scored) >= 78
+
+
+def test_pair_tables_learn_exclusive_or():
+    """Neither of two binary features tells anything alone."""
+    features = np.random.default_rng(5).integers(0, 2, (2000, 3)).astype(float)
+    labels = features[:, 0].astype(int) ^ features[:, 1].astype(int)
+    model = additive_model.fit(features[:1000], labels[:1000])
+    assert ((model.scores(features[1000:]) > 0.5) == labels[1000:]).all()
