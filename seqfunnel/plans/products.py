@@ -1,4 +1,5 @@
-"""Product jobs: missing ids of purchased products, products viewed together, abandoned carts.
+"""Product jobs: missing ids of purchased products, products viewed together, abandoned carts,
+clicks in product lists.
 
 Products go by their clean names throughout, since the export spells one name in several ways
 and mostly lacks the ids of purchased products.
@@ -124,3 +125,24 @@ def abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
     return (carts.where(F.col("last").isNotNull() & (F.col("quantity") > 0))
             .select(USER, ITEM, "quantity", micros_to_ts(F.col(f"last.{TS}")).alias("last_added_ts"),
                     (F.col("quantity") * F.col("last.price")).alias("cart_value")))
+
+
+def list_click_through(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each product is shown in product lists, and how often it is then selected.
+
+    The lists that a client sees at one time are one showing. It lasts until the client's next one,
+    whatever the session or day; several selections in it count once.
+    """
+    events = read_events(spark, data_dir).where(F.col(USER).isNotNull())
+    lists = events.where(F.col(NAME) == "view_item_list")
+    entries = (events.where(F.col(NAME).isin("view_item_list", "select_item"))
+               .select(USER, TS, (F.col(NAME) == "select_item").alias("selected"), F.explode("items.item_name").alias(ITEM)))
+    named = apply_clean_names(entries, ITEM).where(_given(ITEM))
+    clicks = named.where("selected").distinct()
+    last_shown = latest_known(clicks, lists.select(USER, TS, F.col(TS).alias("showing")), [USER], TS, "showing")
+    seen = named.where("NOT selected").withColumnRenamed(TS, "showing")
+    clicked = clicks.join(last_shown.where("showing IS NOT NULL"), [USER, TS]).drop(TS)
+    per_showing = (seen.unionByName(clicked).groupBy(USER, "showing", ITEM)
+                   .agg(F.min("selected").alias("_unseen"), F.max("selected").alias("selected")).where("NOT _unseen"))
+    return (per_showing.groupBy(ITEM).agg(F.count(F.lit(1)).alias("shown"), F.count_if("selected").alias("selected"))
+            .withColumn("click_rate", F.col("selected") / F.col("shown")))

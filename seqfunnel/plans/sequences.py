@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from seqfunnel.functions.names import STEPS, step_rank
 from seqfunnel.functions.params import session_id
-from seqfunnel.functions.time import micros_to_ts, time_bucket
+from seqfunnel.functions.time import micros_to_ts, time_bucket, utc_day
+from seqfunnel.operators.asof import latest_known
 from seqfunnel.operators.funnel import (
     BUCKET,
     DAY,
@@ -24,6 +25,8 @@ from seqfunnel.operators.funnel import (
     TS,
     USER,
     item_events,
+    keep_best,
+    match_attempts,
     prepare_runs,
     run_starts,
     step_events,
@@ -34,7 +37,7 @@ from seqfunnel.operators.paths import (
     path_frequency_counts,
     run_path,
 )
-from seqfunnel.operators.scan import number_rows
+from seqfunnel.operators.scan import join_null_safe, number_rows
 from seqfunnel.sources.export import read_events
 
 ITEM_SEQ = [USER, ITEM, DAY]
@@ -213,3 +216,29 @@ def nest_item_names(spark: SparkSession, data_dir: str) -> DataFrame:
             .select(USER, micros_to_ts(TS).alias("event_ts"), NAME,
                     F.transform("_names", lambda n: F.struct(n.alias("item_name")))
                     .alias("items")))
+
+
+def funnel_exit_actions(spark: SparkSession, data_dir: str, steps: Sequence[str] = STEPS) -> DataFrame:
+    """What clients do right after they leave the item funnel, by the last step they reached.
+
+    A client leaves at the last event of that step's run. The next event of the day counts, whatever
+    its name or items; ``share`` is its part of all attempts that ended at the step.
+    """
+    events = read_events(spark, data_dir)
+    labelled = labelled_item_runs(events, steps=steps)
+    times = [f"_t{k}" for k in range(len(steps))]
+    unfinished = (keep_best(match_attempts(labelled, ITEM_SEQ, steps, gate=[ITEM]), ITEM_SEQ, len(steps))
+                  .where(F.col("depth") < len(steps)).withColumn("_run_ts", F.greatest(*times)))
+    ends = labelled.groupBy(*ITEM_SEQ, "run_id").agg(F.min(TS).alias("_run_ts"), F.max(TS).alias("_left"))
+    # Times count backwards here, so that the next event is the latest one known.
+    left = (join_null_safe(unfinished, ends, [*ITEM_SEQ, "_run_ts"], exact=[USER, DAY, "_run_ts"])
+            .select(USER, DAY, F.element_at(F.array(*map(F.lit, steps)), F.col("depth")).alias("last_step"),
+                    (-F.col("_left") - 1).alias("_back")))
+    seen = events.where(F.col(USER).isNotNull()).select(
+        USER, (-F.col(TS)).alias("_back"), F.struct(TS, NAME).alias("next"))
+    actions = (left.join(latest_known(left, seen, [USER], "_back", "next"), [USER, "_back"])
+               .withColumn("next_event", F.when(utc_day(F.col("next")[TS]) == F.col(DAY), F.col("next")[NAME]))
+               .groupBy("last_step", "next_event")
+               .agg(F.count(F.lit(1)).alias("attempts"), F.count_distinct(USER).alias("clients")))
+    # One row per step and event name reaches this window.
+    return actions.withColumn("share", F.col("attempts") / F.sum("attempts").over(Window.partitionBy("last_step")))

@@ -2,7 +2,8 @@
 
 import pytest
 
-from seqfunnel.plans import funnels, orders, sessions
+from seqfunnel.plans import funnels, orders, products, sequences, sessions
+from seqfunnel.schema import COUNTRY_ZONES_SCHEMA
 from tests.builders import C, P, S, V, at, event, write_events
 
 U = "1.1"
@@ -62,3 +63,54 @@ def test_each_entry_step_has_its_own_funnel(spark, folder):
     got = {tuple(r) for r in funnels.funnel_entry_comparison(spark, folder(rows)).collect()}
     assert got == {(S, "a", 1, 0, 0, 0), (V, "a", None, 1, 1, 1), (C, "a", None, None, 1, 1), (V, "b", None, 1, 1, 0),
                    (C, "b", None, None, 1, 0), (V, None, None, 1, 0, 0), (C, None, None, None, 1, 0)}
+
+
+def goods(*entries):
+    """Items entries of (id, category, price, quantity)."""
+    return [(i, f"Item {i}", None, category, price, n) for i, category, price, n in entries]
+
+
+def test_sales_report_has_all_subtotals(spark, folder):
+    def sold(t, tid, country, *entries):
+        return event(U, at(t), P, country=country, ecommerce=(tid, 1.0, 1, 1), item_rows=goods(*entries))
+    shirt, mug = ("1", " Apparel", 10.0, 2), ("2", "drinkware ", None, None)
+    path = folder([sold(1, "T1", "France", shirt, mug), sold(1, "T1", "France", shirt), sold(9, "T1", "Chile", ("3", "late", 9.0, 9)),
+                   sold(2, "T2", "Atlantis", ("4", "APPAREL", 5.0, 1)), sold(3, None, "France")])
+    spark.createDataFrame([("France", "Europe/Paris", "Europe")], COUNTRY_ZONES_SCHEMA).write.parquet(f"{path}/country_zones.parquet")
+    got = {tuple(r) for r in orders.sales_report(spark, path).collect()}
+    parts = {("Europe", "apparel", 1, 2, 20.0), ("Europe", "drinkware", 1, 1, 0.0), ("Europe", "unknown", 1, 0, 0.0),
+             ("unknown", "apparel", 1, 1, 5.0), ("Europe", None, 2, 3, 20.0), ("unknown", None, 1, 1, 5.0),
+             (None, "apparel", 2, 3, 25.0), (None, "drinkware", 1, 1, 0.0), (None, "unknown", 1, 0, 0.0), (None, None, 3, 4, 25.0)}
+    assert got == {(month, *part) for month in ("2023-11", None) for part in parts}
+
+
+def test_checkouts_end_at_their_last_step_in_turn(spark, folder):
+    begin, ship, pay = orders.CHECKOUT_STEPS[:3]
+    shirt = goods(("1", None, 10.0, 2))
+    rows = [event(U, at(1), begin, category="mobile", item_rows=shirt), event(U, at(1), begin, category=None, item_rows=shirt),
+            event(U, at(1), ship), event(U, at(2), pay), event(U, at(3), P),  # the first two share an instant
+            event(U, at(4), begin, category=None), event(U, at(5), begin, item_rows=shirt), event(U, at(6), pay),  # shipping is skipped
+            event(U, at(7), begin, category="mobile", item_rows=goods(("1", None, None, 1), ("2", None, 3.0, None))),
+            event(U, at(8), ship), event(U, at(9), begin, category="mobile"), event(None, at(1), begin)]
+    got = {tuple(r) for r in orders.checkout_dropoff(spark, folder(rows)).collect()}
+    assert got == {("mobile", P, 1, 20.0), (None, begin, 1, 0.0), ("mobile", ship, 1, 3.0), ("mobile", begin, 1, 0.0)}
+
+
+def test_actions_after_the_funnel(spark, folder):
+    rows = [event(U, at(1), S, ["a"]), event(U, at(2), V, ["a"]), event(U, at(4), V, ["a"]),  # leaves at 4, not at 2
+            event(U, at(3), "search"), event(U, at(5), "scroll"), event(U, at(5), "page_view"), event(U, at(6), S),
+            event(U, at(90_000), "search"),  # the day after
+            event("2.2", at(1), S, ["a"]), event("2.2", at(2), "scroll"),
+            event("3.3", at(1), S, ["a"]), event("3.3", at(2), V, ["a"]), event("3.3", at(3), C, ["a"]), event("3.3", at(4), P, ["a"])]
+    got = {tuple(r) for r in sequences.funnel_exit_actions(spark, folder(rows)).collect()}
+    assert got == {(V, "page_view", 1, 1, 1.0), (S, None, 1, 1, 0.5), (S, "scroll", 1, 1, 0.5)}
+
+
+def test_clicks_belong_to_the_last_list_shown(spark, folder):
+    seen = "view_item_list"
+    rows = [event(U, at(1), S, ["a"]),  # before any list
+            event(U, at(2), seen, ["a", "b &amp; c", "(not set)", None]), event(U, at(2), seen, ["a"]), event(U, at(2), S, ["a"]),
+            event(U, at(3), S, ["a"]), event(U, at(4), S, ["b & c"]), event(U, at(5), seen), event(U, at(6), S, ["a"]),
+            event(U, at(100_000), seen, ["a"]), event(U, at(200_000), S, ["d"]), event("2.2", at(3), seen, ["b  & c"])]
+    got = {tuple(r) for r in products.list_click_through(spark, folder(rows)).collect()}
+    assert got == {("a", 2, 1, 0.5), ("b & c", 2, 1, 0.5)}
