@@ -9,6 +9,8 @@ from seqfunnel.session import scratch_path
 
 # The white space that separates words: space and the characters tab to carriage return.
 SPACE = r"[\x20\x09-\x0D]"
+# Removes an execution's shuffle files when it ends, instead of whenever the driver collects garbage.
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -19,7 +21,8 @@ class Workspace:
     """One run's tables in the cluster's shared checkpoint folder.
 
     A written table cuts the lineage: executors lost later cost a re-read, not a re-run,
-    and values such as row numbers stay as they were first drawn.
+    and values such as row numbers stay as they were first drawn. The shuffle files behind it are
+    no longer needed then, and go at once, so that long chains of steps don't fill the disks.
     """
 
     def __init__(self, spark: SparkSession, label: str):
@@ -28,7 +31,12 @@ class Workspace:
     def save(self, df: DataFrame) -> DataFrame:
         self.n += 1
         path = f"{self.folder}/{self.n}"
-        df.write.option("compression", "zstd").parquet(path)
+        before = self.spark.conf.get(_FREE_SHUFFLES)
+        self.spark.conf.set(_FREE_SHUFFLES, "true")
+        try:
+            df.write.option("compression", "zstd").parquet(path)
+        finally:
+            self.spark.conf.set(_FREE_SHUFFLES, before)
         return self.spark.read.schema(df.schema).parquet(path)
 
 
