@@ -21,11 +21,12 @@ Equal sets are one node of the graph, named by a 64-bit hash, however many copie
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seqfunnel.llm.common import Workspace, keep_rows, read_table, text_hash
@@ -36,6 +37,8 @@ from seqfunnel.operators.lookup import broadcast_if_small
 BAND_RATIO = 1.5
 SKETCH_BITS = 1024
 SPARE_PARTS = 4
+# Passes over the texts, each for its share of the part keys.
+KEY_PASSES = 2
 # Groups up to this size are compared by a join, larger ones in blocks of two parts.
 SMALL_GROUP = 16
 PART_NODES = 1024
@@ -117,22 +120,41 @@ def _sketcher(k: int):
     return run
 
 
-def _part_maker(k: int, percent: int):
+def _part_maker(k: int, percent: int, turn: int):
+    """(node, keys) of the sets in each batch, copies once, with the keys whose turn it is."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         starts = band_starts(1000)
         for batch in batches:
-            nodes, keys = [], []
+            keys: dict[int, np.ndarray] = {}
             for text in batch.column("text"):
                 found = shingle_set(text.as_py(), k)
                 if len(found) >= starts[-1]:
                     starts = band_starts(len(found))
-                if len(found):
-                    nodes.append(_node(found))
-                    keys.append(part_keys(found, percent, starts))
-            yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), _lists(keys)], names=["node", "keys"])
+                if len(found) and (node := _node(found)) not in keys:
+                    made = part_keys(found, percent, starts)
+                    keys[node] = made[made % np.uint64(KEY_PASSES) == turn]
+            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), _lists([*keys.values()])],
+                                             names=["node", "keys"])
     return run
 
 
+def _shared_parts(work: Workspace, texts: DataFrame, k: int, percent: int) -> DataFrame:
+    """(key, node, size) of the parts that different nodes share.
+
+    All keys together take more room than the texts, and few are shared. So each pass makes and
+    shuffles some of them, once, and only what is shared stays when the next one starts.
+    """
+    found, same = [], Window.partitionBy("key")
+    for turn in range(KEY_PASSES):
+        parts = (texts.select("text").mapInArrow(_part_maker(k, percent, turn), "node long, keys array<long>")
+                 .select(F.explode("keys").alias("key"), "node"))
+        found.append(work.save(
+            parts.select("key", "node", F.min("node").over(same).alias("_first"), F.max("node").over(same).alias("_last"),
+                         F.count(F.lit(1)).over(same).alias("size"))
+            .where("_first != _last").select("key", "node", "size").distinct()))
+    return reduce(DataFrame.unionByName, found)
+
+
 def _set_maker(k: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -180,8 +202,8 @@ class _Comparer:
                                   .agg(F.min("text_hash").alias("text_hash")).select("text_hash"))
         texts = (self.docs.join(broadcast_if_small(one_each, BROADCAST_MAX_NODES), "text_hash", "left_semi")
                  .select("text"))
-        sets = self.work.save(texts.mapInArrow(_set_maker(self.k), "node long, shingles array<long>")
-                              .dropDuplicates(["node"]))
+        # Both sides of the pairs read one shuffle of the sets, which are large.
+        sets = texts.mapInArrow(_set_maker(self.k), "node long, shingles array<long>").dropDuplicates(["node"])
         left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("_a"))
         right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("_b"))
         common = F.size(F.array_intersect("_a", "_b"))
@@ -261,15 +283,8 @@ def jaccard_components(spark: SparkSession, docs: DataFrame, shingle_words: int
     rows = work.save(texts.mapInArrow(
         _sketcher(shingle_words), f"doc_id {id_type}, text_hash long, n long, node long, sketch array<long>"))
 
-    # The keys take more room than the texts, and few are shared. They are made again where they are
-    # needed a second time, which costs less than keeping them.
-    parts = (texts.select("text").mapInArrow(_part_maker(shingle_words, percent), "node long, keys array<long>")
-             .select(F.explode("keys").alias("key"), "node"))
-    shared = (parts.groupBy("key")
-              .agg(F.min("node").alias("_first"), F.max("node").alias("_last"), F.count(F.lit(1)).alias("_size"))
-              .where("_first != _last").select("key", "_size"))
-    sized = work.save(parts.join(shared, "key").distinct())
-    fame = sized.groupBy("node").agg(F.sum("_size").alias("fame"))
+    sized = _shared_parts(work, texts, shingle_words, percent)
+    fame = sized.groupBy("node").agg(F.sum("size").alias("fame"))
     members = work.save(sized.join(fame, "node").select("key", "node", "fame"))
     hubs = members.groupBy("key").agg(F.max(F.struct("fame", "node"))["node"].alias("hub"))
     compare = _Comparer(work, texts, rows, shingle_words, percent)

@@ -55,6 +55,19 @@ def test_near_copies(spark, words, percent):
     assert {r.doc_id: r.n_shingles for r in found} == {i: len(s) for i, s in enumerate(sets)}
 
 
+def test_each_pass_makes_its_share_of_the_part_keys():
+    rng = random.Random(4)
+    text = sentence(rng, 500)
+    batch = pa.RecordBatch.from_pydict({"text": [text, sentence(rng, 300), text]})
+    shares = [next(jaccard_join._part_maker(3, 90, turn)(iter([batch]))) for turn in range(jaccard_join.KEY_PASSES)]
+    keys = [set(share["keys"][0].as_py()) for share in shares]
+    sets = jaccard_join.shingle_set(text, 3)
+    made = jaccard_join.part_keys(sets, 90, jaccard_join.band_starts(1000)).view(np.int64)
+    assert all(len(share) == 2 for share in shares)  # the copy adds nothing
+    assert sum(map(len, keys)) == len(made) and set().union(*keys) == set(made.tolist())
+    assert max(map(len, keys)) < 0.75 * len(made)
+
+
 def test_large_groups_compared_in_blocks_find_the_same(spark, monkeypatch):
     rng = random.Random(8)
     original = sentence(rng, 60).split()
