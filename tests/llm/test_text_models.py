@@ -26,6 +26,16 @@ def test_spelling_is_a_distribution():
     assert known > new
 
 
+def test_spelling_is_learned_from_every_word(spark):
+    n = 520_000
+    vocabulary = spark.range(0, n, 1, 1).select(F.lower(F.hex("id")).cast("binary").alias("word"),
+                                                F.array(F.lit(1).cast("long")).alias("counts"))
+    words = [b"%x" % i for i in range(n)]
+    counts, weights = language_model._learn_spelling(spark, vocabulary).value
+    assert (counts == spelling.count_bits(words)).all()
+    assert weights == pytest.approx(spelling.learn_weights(counts, spelling.first_weights(), words)[0], rel=1e-9)
+
+
 def test_text_score_is_a_distribution():
     """The probabilities of all texts of three tokens add up to 1."""
     chances = np.array([[0.5, 0.1], [0.3, 0.3], [0.2, 0.6]])
