@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seqfunnel.functions.params import event_param, session_id, session_number
@@ -156,15 +156,21 @@ def approx_daily_active_clients(spark: SparkSession, data_dir: str,
 def sessionize(events: DataFrame, max_gap_micros: int = THIRTY_MINUTES_MICROS,
                bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Label each user's events with ``session_index``: a new session starts at the
-    user's first event and after more than ``max_gap_micros`` of inactivity.
+    user's first event and after more than ``max_gap_micros`` of inactivity. ``first_id`` marks
+    one row of each (time, name), as an event may be reported with several session ids.
 
-    Uses the two-level scan, so one very busy client is split over many tasks.
+    Uses the two-level scan, so one very busy client is split over many tasks. Repeats are found
+    in the scan's own order: a task sorts its rows once and holds no other copy of them.
     """
+    in_order = Window.partitionBy(USER, BUCKET).orderBy(TS, NAME, SID)
     rows = (events.where(F.col(USER).isNotNull() & F.col(TS).isNotNull())
             .select(USER, TS, NAME, session_id().alias(SID))
             .withColumn(BUCKET, time_bucket(TS, bucket_seconds))
             .repartition(USER, BUCKET)
-            .dropDuplicates([USER, BUCKET, TS, NAME, SID]))
+            .withColumn("_before", F.lag(F.struct(TS, NAME, SID)).over(in_order)))
+    same_event = F.col("_before")[TS].eqNullSafe(F.col(TS)) & F.col("_before")[NAME].eqNullSafe(F.col(NAME))
+    rows = (rows.where(~(same_event & F.col("_before")[SID].eqNullSafe(F.col(SID))) | F.col("_before").isNull())
+            .withColumn("first_id", ~same_event).drop("_before"))
     return segment_sequence(rows, [USER], [TS], BUCKET, TS, idle_gap(max_gap_micros),
                             "_prev_ts", "session_index", not_null=[USER]).drop("_prev_ts")
 
@@ -174,11 +180,14 @@ def sessionize_by_inactivity(spark: SparkSession, data_dir: str,
     """Sessions rebuilt from 30-minute inactivity gaps, with their span, distinct
     (time, name) events and distinct reported session ids."""
     labelled = sessionize(read_events(spark, data_dir), max_gap_micros)
-    return labelled.groupBy(USER, "session_index").agg(
-        micros_to_ts(F.min(TS)).alias("start_ts"),
-        micros_to_ts(F.max(TS)).alias("end_ts"),
-        F.count_distinct(TS, NAME).alias("n_events"),
-        F.count_distinct(SID).alias("n_session_ids"))
+    by_id = labelled.groupBy(USER, "session_index", SID).agg(
+        F.min(TS).alias("_start"), F.max(TS).alias("_end"),
+        F.count_if(F.col("first_id") & F.col(NAME).isNotNull()).alias("_events"))
+    return by_id.groupBy(USER, "session_index").agg(
+        micros_to_ts(F.min("_start")).alias("start_ts"),
+        micros_to_ts(F.max("_end")).alias("end_ts"),
+        F.sum("_events").alias("n_events"),
+        F.count(SID).alias("n_session_ids"))
 
 
 def client_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -114,3 +114,13 @@ def test_clicks_belong_to_the_last_list_shown(spark, folder):
             event(U, at(100_000), seen, ["a"]), event(U, at(200_000), S, ["d"]), event("2.2", at(3), seen, ["b  & c"])]
     got = {tuple(r) for r in products.list_click_through(spark, folder(rows)).collect()}
     assert got == {("a", 2, 1, 0.5), ("b & c", 2, 1, 0.5)}
+
+
+def test_rebuilt_sessions_count_events_and_ids_apart(spark, tmp_path):
+    rows = [event("u", at(0), "view_item", sid=1), event("u", at(0), "view_item", sid=1), event("u", at(0), "view_item", sid=2),
+            event("u", at(0), "view_item"), event("u", at(5), None, sid=3), event("u", at(5), "purchase", sid=1),
+            event("u", at(4000), "view_item"), event(None, at(1), "view_item", sid=1)]
+    found = sessions.sessionize_by_inactivity(spark, write_events(spark, rows, str(tmp_path)))
+    assert sorted((r.session_index, r.n_events, r.n_session_ids) for r in found.collect()) == [(1, 2, 3), (2, 1, 0)]
+    # Counting both at once would hold every row three times in each task.
+    assert "Expand" not in found._jdf.queryExecution().optimizedPlan().toString()
