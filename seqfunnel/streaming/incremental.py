@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from seqfunnel.operators.funnel import DAY, ITEM, USER, count_steps, item_attempts, item_events, keep_best
 from seqfunnel.functions.params import session_id
 from seqfunnel.plans.models import funnel_anomalies, with_conversion
-from seqfunnel.plans.quality import quality_report
+from seqfunnel.plans.quality import quality_report, quality_rows
 from seqfunnel.schema import EVENT_COLUMNS, SHOP_EVENTS_SCHEMA
 
 BATCH = "_batch"
@@ -174,7 +174,7 @@ def streaming_event_quality(spark: SparkSession, source: str, state_dir: str,
             return
         staged = (spark.read.schema(SHOP_EVENTS_SCHEMA).parquet(staged_path)
                   .where(F.col("event_date").isin(shards)).select(*EVENT_COLUMNS))
-        _overwrite(quality_report(staged), result_path, "event_date")
+        _overwrite(quality_report(quality_rows(staged)), result_path, "event_date")
 
     run_stream(spark, source, state_dir, handle, files_per_batch)
     return spark.read.schema(QUALITY_SCHEMA).parquet(result_path).select(
