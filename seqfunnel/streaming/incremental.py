@@ -43,6 +43,9 @@ DAILY_FUNNEL_SCHEMA = ("event_day date, item_name string, select_item bigint, "
                        "view_item bigint, add_to_cart bigint, purchase bigint")
 STAGED_ITEMS_SCHEMA = ("user_pseudo_id string, event_timestamp bigint, event_name string, "
                        "item_name string, event_day date")
+STAGED_QUALITY_SCHEMA = ("user_pseudo_id string, event_timestamp bigint, event_name string, no_session boolean, "
+                         "text_session boolean, repeated_key boolean, late boolean, digest_a bigint, "
+                         "digest_b bigint, event_date string")
 PAIRS_SCHEMA = "user_pseudo_id string, ga_session_id bigint, _batch int"
 ALERTS_SCHEMA = ("event_day date, select_item bigint, purchase bigint, conversion double, "
                  "baseline double, is_alert boolean")
@@ -165,16 +168,16 @@ def streaming_event_quality(spark: SparkSession, source: str, state_dir: str,
                             result_path: str, files_per_batch: int = 16) -> DataFrame:
     """Keep the per-shard quality report at ``result_path`` current while the export
     streams in; repeats and ties are judged over all pieces of a shard."""
-    staged_path = f"{state_dir}/rows"
+    staged_path = f"{state_dir}/quality_rows"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _overwrite(batch.withColumn(BATCH, F.lit(batch_id)), staged_path, "event_date", BATCH)
+        _overwrite(quality_rows(batch).withColumn(BATCH, F.lit(batch_id)), staged_path, "event_date", BATCH)
         shards = _touched(batch, "event_date")
         if not shards:
             return
-        staged = (spark.read.schema(SHOP_EVENTS_SCHEMA).parquet(staged_path)
-                  .where(F.col("event_date").isin(shards)).select(*EVENT_COLUMNS))
-        _overwrite(quality_report(quality_rows(staged)), result_path, "event_date")
+        staged = (spark.read.schema(STAGED_QUALITY_SCHEMA).parquet(staged_path)
+                  .where(F.col("event_date").isin(shards)))
+        _overwrite(quality_report(staged), result_path, "event_date")
 
     run_stream(spark, source, state_dir, handle, files_per_batch)
     return spark.read.schema(QUALITY_SCHEMA).parquet(result_path).select(

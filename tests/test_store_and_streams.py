@@ -82,6 +82,15 @@ def test_stream_resumes_from_saved_progress(spark, small_dir, tmp_path):
     assert same_rows(again, quality.event_quality_report(spark, small_dir))
 
 
+def test_quality_stream_keeps_what_the_report_needs(spark, tmp_path):
+    row = event("u", at(1), "view_item", ["a"])
+    src = shard_folder(spark, write_events(spark, [row, row, event("u", at(1), "purchase")], str(tmp_path)), str(tmp_path))
+    got = incremental.streaming_event_quality(spark, src, str(tmp_path / "state"), str(tmp_path / "out")).collect()
+    assert [(r.n_rows, r.n_repeats, r.n_tied) for r in got] == [(3, 1, 3)]
+    staged = spark.read.parquet(str(tmp_path / "state" / "quality_rows"))
+    assert staged.count() == 3 and not {"items", "event_params"} & set(staged.columns)
+
+
 def test_late_row_can_empty_a_day(spark, tmp_path):
     source = str(tmp_path / "shards")
 
