@@ -8,12 +8,18 @@ or after a stop part way, leaves the same table with no duplicates or gaps.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seqfunnel.schema import EVENT_COLUMNS, SHOP_EVENTS_SCHEMA
 
 SHARD = "event_date"
+# Shards merged at the same time: one alone has too few tasks to keep a cluster busy.
+SHARDS_AT_ONCE = 16
 
 
 def quarantine_reason() -> F.Column:
@@ -85,3 +91,20 @@ def merge_delivery(delivery: DataFrame, store_path: str) -> None:
     spark = delivery.sparkSession
     write_shards(distinct_by_shard(delivery.select(*EVENT_COLUMNS), files_per_shard(spark)),
                  store_path)
+
+
+def merge_deliveries(deliveries: Iterable[tuple[str, DataFrame]], store_path: str) -> None:
+    """Merge (shard, its delivered rows) in order of arrival. Shards don't touch each other's
+    rows, so several are merged at once; the deliveries of one shard follow each other."""
+    by_shard: dict[str, list[DataFrame]] = {}
+    for shard, delivery in deliveries:
+        by_shard.setdefault(shard, []).append(delivery)
+
+    def merge_all(found: list[DataFrame]) -> None:
+        for delivery in found:
+            merge_delivery(delivery, store_path)
+
+    with ThreadPoolExecutor(SHARDS_AT_ONCE) as pool:
+        running = [pool.submit(inheritable_thread_target(merge_all), found) for found in by_shard.values()]
+        for merge in running:
+            merge.result()

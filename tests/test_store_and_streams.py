@@ -1,14 +1,16 @@
 """Event store ingest and merge, and the streaming jobs, against their batch results."""
 
 import os
+import threading
 import uuid
 
 import pytest
 from pyspark.sql import functions as F
 
 from seqfunnel.plans import funnels, models, quality, sessions
+from seqfunnel.sources import store as event_store
 from seqfunnel.sources.export import read_events, table_path
-from seqfunnel.sources.store import ingest_shards, merge_delivery, read_store
+from seqfunnel.sources.store import ingest_shards, merge_deliveries, merge_delivery, read_store
 from seqfunnel.streaming import incremental
 from tests.builders import at, event, write_events
 
@@ -45,6 +47,31 @@ def test_merging_deliveries_replaces_shards_and_is_idempotent(spark, small_dir,
     assert same_rows(read_store(spark, store), want)
 
 
+def test_the_last_delivery_of_each_shard_stays(spark, tmp_path):
+    def delivery(shard, *users):
+        src = write_events(spark, [event(u, 10, "view_item", ["a"], shard=shard) for u in users], str(tmp_path))
+        return shard, read_events(spark, src)
+
+    store = str(tmp_path / "store")
+    merge_deliveries([delivery("20231101", "old", "gone"), delivery("20231102", "b", "b"),
+                      delivery("20231101", "new"), delivery("20231103", "c")], store)
+    found = read_store(spark, store).select("event_date", "user_pseudo_id").collect()
+    assert sorted(map(tuple, found)) == [("20231101", "new"), ("20231102", "b"), ("20231103", "c")]
+
+
+def test_shards_are_merged_at_once_and_their_deliveries_in_turn(spark, monkeypatch):
+    both, merged = threading.Barrier(2, timeout=20), []
+
+    def merge(delivery, _):
+        both.wait()
+        merged.append(delivery)
+
+    monkeypatch.setattr(event_store, "merge_delivery", merge)
+    merge_deliveries([("a", "a1"), ("b", "b1"), ("a", "a2"), ("b", "b2")], "store")
+    assert [d for d in merged if d[0] == "a"] == ["a1", "a2"]
+    assert [d for d in merged if d[0] == "b"] == ["b1", "b2"]
+
+
 def shard_folder(spark, data_dir, root):
     path = os.path.join(root, uuid.uuid4().hex[:8])
     (read_events(spark, data_dir).repartition("event_date")
