@@ -10,6 +10,7 @@ they are (``nav``, ``class="ad"``) go on any page, so that a host with few pages
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -23,19 +24,28 @@ from seqfunnel.operators.lookup import join_groups
 # A box belongs to the template if it stands beside this many different articles of its host.
 TEMPLATE_ARTICLES = 3
 
-_BLOCKS = "array<struct<text string, boxes array<long>>>"
+_BLOCKS = "array<struct<text string, boxes array<int>>>"
+
+
+def _placed(parts: list[tuple[str, list[int]]]) -> tuple[list[int], list[dict]]:
+    """The boxes of a page, and its blocks with their boxes' places in that list. Neighbours in the
+    same boxes stay or go together, so they make one block."""
+    places = {box: i for i, box in enumerate(dict.fromkeys(box for _, boxes in parts for box in boxes))}
+    return list(places), [{"text": " ".join(text for text, _ in run), "boxes": [places[box] for box in boxes]}
+                          for boxes, run in groupby(parts, lambda part: part[1])]
 
 
 def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    kind = pa.list_(pa.struct([("text", pa.string()), ("boxes", pa.list_(pa.int64()))]))
+    kind = pa.list_(pa.struct([("text", pa.string()), ("boxes", pa.list_(pa.int32()))]))
     row = TaskContext.get().partitionId() << 33
     for batch in batches:
         pages = [Page(source.as_py()) for source in batch.column("html")]
-        blocks = [[{"text": t, "boxes": b} for t, b in page.parts()] for page in pages]
+        placed = [_placed(page.parts()) for page in pages]
         yield pa.RecordBatch.from_arrays(
             [*(batch.column(c) for c in ("page_id", "url", "host")), pa.array(range(row, row + len(pages)), pa.int64()),
-             pa.array([page.article_hash() for page in pages], pa.int64()), pa.array(blocks, kind)],
-            names=["page_id", "url", "host", "row", "article", "blocks"])
+             pa.array([page.article_hash() for page in pages], pa.int64()),
+             pa.array([boxes for boxes, _ in placed], pa.list_(pa.int64())), pa.array([blocks for _, blocks in placed], kind)],
+            names=["page_id", "url", "host", "row", "article", "boxes", "blocks"])
         row += len(pages)
 
 
@@ -51,17 +61,20 @@ def main_text(spark: SparkSession, pages: DataFrame) -> DataFrame:
     rows = pages.select("page_id", "url", host.alias("host"), text_or_empty("html").alias("html"))
     types = {name: rows.schema[name].dataType.simpleString() for name in ("page_id", "url")}
     split = work.save(rows.mapInArrow(_split, f"page_id {types['page_id']}, url {types['url']}, host string, "
-                                      f"row long, article long, blocks {_BLOCKS}"))
-    boxes = split.select("host", "row", "article", F.explode(F.array_distinct(F.flatten("blocks.boxes"))).alias("box"))
+                                      f"row long, article long, boxes array<long>, blocks {_BLOCKS}"))
+    boxes = split.select("host", "row", "article", F.posexplode("boxes").alias("place", "box"))
     template = work.save(
         boxes.groupBy("host", "box", "article").agg(F.count(F.lit(1)).alias("n"))
         .groupBy("host", "box").agg(F.count(F.lit(1)).alias("articles"), F.sum("n").alias("n"))
         .where(F.col("articles") >= TEMPLATE_ARTICLES))
-    found = (join_groups(boxes.select("host", "row", "box"), template, ["host", "box"], "n")
-             .groupBy("row").agg(F.collect_list("box").alias("template")))
+    found = (join_groups(boxes.select("host", "row", "place", "box"), template, ["host", "box"], "n")
+             .groupBy("row").agg(F.collect_list("place").alias("template")))
     kept = F.filter("blocks", lambda b: F.col("template").isNull() | ~F.arrays_overlap(b["boxes"], F.col("template")))
-    return (split.join(found, "row", "left")
-            .select("page_id", "url", F.array_join(kept["text"], " ").alias("text"))
+    # Pages whose blocks stand in no box have nothing to lose, so their texts needn't be shuffled.
+    whole = split.where(F.size("boxes") == 0).select("page_id", "url", F.col("blocks.text").alias("texts"))
+    cleaned = (split.where(F.size("boxes") > 0).join(found, "row", "left")
+               .select("page_id", "url", kept["text"].alias("texts")))
+    return (whole.unionByName(cleaned).select("page_id", "url", F.array_join("texts", " ").alias("text"))
             .withColumn("n_chars", F.length("text").cast("long")))
 
 

@@ -99,3 +99,10 @@ def test_pipeline_stages_keep_columns(spark, tmp_path):
     for _, stage in corpus_pipeline.STAGES[:-1]:
         assert stage(spark, table, path).columns == table.columns
         stage(spark, table.where(F.lit(False)), path).collect()
+
+
+def test_blocks_name_their_boxes_by_place():
+    boxes, blocks = page_text._placed([("a", [70, 90]), ("b", [70, 90]), ("c", []), ("d", [90]), ("e", [70, 90])])
+    assert boxes == [70, 90]
+    assert blocks == [{"text": "a b", "boxes": [0, 1]}, {"text": "c", "boxes": []}, {"text": "d", "boxes": [1]},
+                      {"text": "e", "boxes": [0, 1]}]
