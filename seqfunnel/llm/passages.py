@@ -22,8 +22,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seqfunnel.llm.common import Workspace, deal_pairs, read_table, text_hash, text_or_empty
@@ -47,6 +48,8 @@ SMALL_GROUP = 16
 PART_NODES = 512
 # Cuts to look around are sent to every task up to this many texts.
 BROADCAST_MAX_TEXTS = 500_000
+# Texts are worked through together up to this many bytes, which fit a core's cache.
+TOGETHER_BYTES = 1 << 18
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _SEEDS = (0x243F6A8885A308D3, 0x13198A2E03707344)
 
@@ -56,38 +59,70 @@ def cuts(runs: np.ndarray, reach: int = REACH) -> np.ndarray:
     if len(runs) <= reach:
         return np.empty(0, np.int64)
     edge = np.full(reach, np.iinfo(np.uint64).max)
-    lowest = np.lib.stride_tricks.sliding_window_view(np.concatenate([edge, runs, edge]), reach).min(1)
+    padded = np.concatenate([edge, runs, edge])
+    lowest = np.minimum.reduce([padded[i:i + len(runs) + reach + 1] for i in range(reach)])
     return np.flatnonzero((runs < lowest[:len(runs)]) & (runs <= lowest[reach + 1:]))
 
 
+def _within(sizes: np.ndarray) -> np.ndarray:
+    """0, 1, ... up to each size, one after the other."""
+    return np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+
+
+def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), pa.array(values))
+
+
 class Paragraphs:
-    """The paragraphs of a text: positions in words and characters, identities and shingles."""
+    """The paragraphs of some texts: positions in words and characters, identities and shingles.
+    Words and paragraphs are numbered through all texts, characters within each."""
 
-    def __init__(self, text: str):
-        raw = text.encode("utf-8", "surrogatepass").lower()
-        hashes = word_hashes(raw.split())
+    def __init__(self, *texts: str):
+        parts = [text.encode("utf-8", "surrogatepass").lower() for text in texts]
+        raw = b" ".join(parts)
+        self.words = hashes = word_hashes(raw.split())
         n = len(hashes)
+        code = np.frombuffer(raw, np.uint8)
+        word = np.concatenate([[False], (code != 32) & ((code < 9) | (code > 13)), [False]])
+        begins, ends = np.flatnonzero(word[1:] & ~word[:-1]), np.flatnonzero(word[:-1] & ~word[1:])
+        chars = np.append(0, np.cumsum(((code & 0xC0) != 0x80).view(np.int8), dtype=np.int64))
+        offsets = np.cumsum([0, *(len(part) + 1 for part in parts)])
+        # The first word of each text, and the end of the last one.
+        self.begin = np.searchsorted(begins, offsets)
+        n_words = np.diff(self.begin)
+        origin = np.repeat(np.arange(len(texts)), n_words)
+        self.word_start, self.word_end = (chars[at] - chars[offsets[:-1]][origin] for at in (begins, ends))
         self.runs = word_runs(hashes, SHINGLE_WORDS) if n >= SHINGLE_WORDS else hashes[:0]
-        inner = cuts(self.runs)
-        self.first = np.concatenate([[0], inner[inner > 0]]) if n else np.empty(0, np.int64)
+
+        # Texts are held so far apart that none has a say in the cuts of the next.
+        place = np.arange(n) + REACH * origin
+        spaced = np.full(n + REACH * len(texts), np.iinfo(np.uint64).max)
+        whole = np.flatnonzero(np.arange(n) + SHINGLE_WORDS <= self.begin[1:][origin])
+        spaced[place[whole]] = self.runs[whole]
+        starts = np.zeros(len(spaced), bool)
+        starts[cuts(spaced)] = True
+        starts = starts[place] & (n_words >= SHINGLE_WORDS + REACH)[origin]
+        starts[self.begin[:-1][n_words > 0]] = True
+        self.first = np.flatnonzero(starts)
         self.size = np.diff(np.append(self.first, n))
-        self.words = hashes
-        if not n:
-            return
-        code = np.frombuffer(raw, np.uint8)
-        word = ~((code == 32) | ((code >= 9) & (code <= 13)))
-        chars = np.cumsum((code & 0xC0) != 0x80)
-        begins = np.flatnonzero(word & ~np.concatenate([[False], word[:-1]]))
-        ends = np.flatnonzero(word & ~np.concatenate([word[1:], [False]]))
-        self.word_start, self.word_end = chars[begins] - 1, chars[ends]
+        # The text of each paragraph.
+        self.text = origin[self.first]
         self.start, self.end = self.word_start[self.first], self.word_end[self.first + self.size - 1]
-        place = (np.arange(n) - np.repeat(self.first, self.size)).astype(np.uint64)
-        self.node = np.add.reduceat(mix(hashes + place * _GOLDEN), self.first)
-
-    def shingles(self, i: int) -> np.ndarray:
-        """The distinct shingles of one paragraph; a short one is a shingle of its own."""
-        inside = self.runs[self.first[i]:self.first[i] + self.size[i] - SHINGLE_WORDS + 1]
-        return np.unique(inside) if self.size[i] >= SHINGLE_WORDS else self.node[i:i + 1]
+        self.node = (np.add.reduceat(mix(hashes + _within(self.size).astype(np.uint64) * _GOLDEN), self.first)
+                     if n else hashes)
+
+    def shingles(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct shingles of each chosen paragraph, one after the other, and their numbers. A
+        short paragraph is a shingle of its own."""
+        sizes = np.maximum(self.size[chosen] - SHINGLE_WORDS + 1, 1)
+        owner = np.repeat(np.arange(len(chosen)), sizes)
+        short = (self.size[chosen] < SHINGLE_WORDS)[owner]
+        found = self.node[chosen][owner]
+        found[~short] = self.runs[(self.first[chosen][owner] + _within(sizes))[~short]]
+        order = np.lexsort((found, owner))
+        found, owner = found[order], owner[order]
+        new = np.append(True, (found[1:] != found[:-1]) | (owner[1:] != owner[:-1]))[:len(found)]
+        return found[new], np.bincount(owner[new], minlength=len(chosen))
 
     def keys(self) -> np.ndarray:
         """MinHash keys by paragraph and band."""
@@ -99,14 +134,26 @@ class Paragraphs:
             found[long, band] = np.minimum.reduceat(ranks, spans)[::2]
         return found
 
-    def around(self, at: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """The words before the cut ``at``, last one first, with their starts, and those after it
-        with their ends. They reach through the next paragraph and as far beyond as the foreign
-        words next to a passage can move its cuts."""
-        i, more = int(np.searchsorted(self.first, at)), REACH + SHINGLE_WORDS
-        low = max(0, int(self.first[max(i - 1, 0)]) - more)
-        high = at + more + (int(self.size[i]) if i < len(self.size) else 0)
-        return (self.words[low:at][::-1], self.word_start[low:at][::-1], self.words[at:high], self.word_end[at:high])
+    def around(self, text: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where the words around the cuts ``at`` of the texts begin, the cuts, and where the words
+        end. They reach through the next paragraph and as far beyond as the foreign words next to a
+        passage can move its cuts."""
+        begin, stop, more = self.begin[text], self.begin[text + 1], REACH + SHINGLE_WORDS
+        cut = begin + at
+        i = np.searchsorted(self.first, cut)
+        ahead = np.where(cut < stop, np.append(self.size, 0)[i], 0)
+        return np.maximum(begin, self.first[np.maximum(i - 1, 0)] - more), cut, np.minimum(stop, cut + more + ahead)
+
+
+def _together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in parts of about ``TOGETHER_BYTES`` of text."""
+    for batch in batches:
+        sizes = np.append(0, np.cumsum(pc.binary_length(batch.column("text")).to_numpy(zero_copy_only=False)))
+        start = 0
+        while start < len(batch):
+            stop = max(start + 1, int(np.searchsorted(sizes, sizes[start] + TOGETHER_BYTES, "right")) - 1)
+            yield batch.slice(start, stop - start)
+            start = stop
 
 
 _PIECE = "row long, text_hash long, first int, size int, start int, end int, node long, keys array<long>"
@@ -114,35 +161,27 @@ _PIECE = "row long, text_hash long, first int, size int, start int, end int, nod
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     row = TaskContext.get().partitionId() << 33
-    for batch in batches:
-        found, counts = [], []
-        for text in batch.column("text"):
-            p = Paragraphs(text.as_py())
-            counts.append(len(p.first))
-            if len(p.first):
-                found.append((p.first, p.size, p.start, p.end, p.node.view(np.int64), p.keys().view(np.int64)))
-        if found:
-            origin = np.repeat(np.arange(len(counts)), counts)
-            *numbers, nodes, keys = (np.concatenate(c) for c in zip(*found, strict=True))
-            lists = pa.ListArray.from_arrays(pa.array(np.arange(len(nodes) + 1) * BANDS, pa.int32()), pa.array(keys.ravel()))
+    for batch in _together(batches):
+        p = Paragraphs(*batch.column("text").to_pylist())
+        if len(p.first):
+            numbers = (p.first - p.begin[p.text], p.size, p.start, p.end)
+            origin = pa.array(p.text)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(origin)), pa.array(origin + row),
-                 batch.column("text_hash").take(pa.array(origin)),
-                 *(pa.array(c.astype(np.int32)) for c in numbers), pa.array(nodes), lists],
+                [batch.column("doc_id").take(origin), pa.array(p.text + row), batch.column("text_hash").take(origin),
+                 *(pa.array(c.astype(np.int32)) for c in numbers), pa.array(p.node.view(np.int64)),
+                 _lists(p.keys().view(np.int64).ravel(), np.full(len(p.first), BANDS))],
                 names=["doc_id", "row", "text_hash", "first", "size", "start", "end", "node", "keys"])
-        row += len(counts)
+        row += len(batch)
 
 
 def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(node, shingles) of the wanted paragraphs of each text."""
-    for batch in batches:
-        nodes, sets = [], []
-        for text, wanted in zip(batch.column("text"), batch.column("wanted").to_pylist(), strict=True):
-            p = Paragraphs(text.as_py())
-            for i in np.flatnonzero(np.isin(p.node.view(np.int64), wanted)):
-                nodes.append(int(p.node.view(np.int64)[i]))
-                sets.append(p.shingles(i).view(np.int64))
-        yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array(sets, pa.list_(pa.int64()))],
+    for batch in _together(batches):
+        p = Paragraphs(*batch.column("text").to_pylist())
+        nodes, places = np.unique(p.node.view(np.int64), return_index=True)
+        wanted = np.isin(nodes, batch.column("wanted").flatten().to_numpy())
+        found, sizes = p.shingles(places[wanted])
+        yield pa.RecordBatch.from_arrays([pa.array(nodes[wanted]), _lists(found.view(np.int64), sizes)],
                                          names=["node", "shingles"])
 
 
@@ -204,24 +243,24 @@ def _components(spark: SparkSession, work: Workspace, texts: DataFrame, pieces:
     return connected_components(spark, links.unionByName(_similar(pairs, sets, percent)).unionByName(blocks))
 
 
-_AROUND = "text_hash long, at int, before array<long>, starts array<long>, after array<long>, ends array<long>"
+_AROUND = "text_hash long, at int, before array<long>, starts array<int>, after array<long>, ends array<int>"
 
 
 def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The words around the wanted cuts of each text."""
-    kind = pa.list_(pa.int64())
-    for batch in batches:
-        hashes, cut, found = [], [], []
-        for text, key, wanted in zip(batch.column("text"), batch.column("text_hash").to_pylist(),
-                                     batch.column("wanted").to_pylist(), strict=True):
-            p = Paragraphs(text.as_py())
-            for at in wanted:
-                hashes.append(key)
-                cut.append(at)
-                found.append([side.astype(np.int64) for side in p.around(at)])
-        sides = zip(*found, strict=True) if found else [[]] * 4
+    """The words before the wanted cuts of each text, last one first, with their starts, and those
+    after them with their ends."""
+    for batch in _together(batches):
+        p = Paragraphs(*batch.column("text").to_pylist())
+        wanted = batch.column("wanted")
+        text = np.repeat(np.arange(len(batch)), pc.list_value_length(wanted).to_numpy(zero_copy_only=False))
+        at = wanted.flatten().to_numpy()
+        low, cut, high = p.around(text, at)
+        before = np.repeat(cut - 1, cut - low) - _within(cut - low)
+        after = np.repeat(cut, high - cut) + _within(high - cut)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(hashes, pa.int64()), pa.array(cut, pa.int32()), *(pa.array(list(side), kind) for side in sides)],
+            [batch.column("text_hash").take(pa.array(text)), pa.array(at, pa.int32()),
+             _lists(p.words[before].view(np.int64), cut - low), _lists(p.word_start[before].astype(np.int32), cut - low),
+             _lists(p.words[after].view(np.int64), high - cut), _lists(p.word_end[after].astype(np.int32), high - cut)],
             names=["text_hash", "at", "before", "starts", "after", "ends"])
 
 
@@ -276,46 +315,25 @@ def _join_stretches(stretches: DataFrame) -> DataFrame:
                  F.max_by("place", ends).alias("right"), F.max_by("partner", ends).alias("other_right")))
 
 
-def _agreeing(a: np.ndarray, b: np.ndarray) -> int:
-    n = min(len(a), len(b))
-    differ = np.flatnonzero(a[:n] != b[:n])
-    return int(differ[0]) if len(differ) else n
+def _agreeing(a: Column, b: Column) -> Column:
+    """How many words two lists have in common at their beginnings."""
+    differ = F.array_position(F.zip_with(a, b, lambda x, y: x.eqNullSafe(y)), False)
+    return F.when(differ > 0, differ - 1).otherwise(F.size(a)).cast("int")
 
 
-def _reach(inner: tuple[np.ndarray, np.ndarray], outer: tuple[np.ndarray, np.ndarray],
-           back: tuple[np.ndarray, np.ndarray], size: int) -> int:
+def _reach(inner: str, outer: str, size: Column) -> Column:
     """How many words from the inner cut of a passage's outermost paragraph on belong to it. Where
     the two paragraphs end alike, the passage goes on behind them."""
-    found = _agreeing(*inner)
-    if _agreeing(*back):
-        return max(found, size + _agreeing(*outer))
-    return found or size
+    found = _agreeing(F.col(f"{inner}_cut.words"), F.col(f"other_{inner}.words"))
+    beyond = _agreeing(F.col(f"{outer}_cut.words"), F.col(f"other_{outer}.words"))
+    return (F.when(F.col(f"{outer}_cut.back") == F.col(f"other_{outer}.back"), F.greatest(found, size + beyond))
+            .when(found > 0, found).otherwise(size))
 
 
-def _move_ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        starts, ends, sizes = [], [], []
-        for r in batch.select(["start", "end", "left", "right", "first_cut", "second_cut", "last_cut", "stop_cut",
-                               "other_first", "other_second", "other_last", "other_stop"]).to_pylist():
-            words = {name: {k: np.array(v, np.int64) for k, v in cut.items()}
-                     for name, cut in r.items() if name.endswith("_cut") or name.startswith("other_")}
-
-            def both(name: str, side: str, words: dict = words) -> tuple[np.ndarray, np.ndarray]:
-                return words[f"{name}_cut"][side], words[f"other_{name}"][side]
-
-            second, last = r["left"]["second"], r["right"]["last"]
-            left = _reach(both("second", "before"), both("first", "before"), both("first", "after"),
-                          second - r["left"]["first"])
-            right = _reach(both("last", "after"), both("stop", "after"), both("stop", "before"), r["right"]["stop"] - last)
-            places = np.concatenate([words["second_cut"]["starts"][:second - r["left"]["first"]], words["first_cut"]["starts"]])
-            starts.append(int(places[left - 1]))
-            places = np.concatenate([words["last_cut"]["ends"][:r["right"]["stop"] - last], words["stop_cut"]["ends"]])
-            ends.append(int(places[right - 1]))
-            sizes.append(last + right - second + left)
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), batch.column("row"), pa.array(starts, pa.int32()), pa.array(ends, pa.int32()),
-             pa.array(sizes, pa.int64()), batch.column("keep_id"), batch.column("removed")],
-            names=["doc_id", "row", "start", "end", "n_words", "keep_id", "removed"])
+def _place(inner: str, outer: str, reach: Column, size: Column) -> Column:
+    """The character at which the last of ``reach`` words from the inner cut on ends the passage."""
+    return (F.when(reach <= size, F.get(F.col(f"{inner}_cut.places"), reach - 1))
+            .otherwise(F.get(F.col(f"{outer}_cut.places"), reach - size - 1)))
 
 
 def _extend(work: Workspace, texts: DataFrame, pieces: DataFrame, found: DataFrame) -> DataFrame:
@@ -334,15 +352,29 @@ def _extend(work: Workspace, texts: DataFrame, pieces: DataFrame, found: DataFra
     around = work.save(spots.join(around, ["text_hash", "at"])
                        .select("row", "at", F.struct("before", "starts", "after", "ends").alias("words")))
     passage = ["row", "removed", "passage"]
+    leftward = ["first_cut", "second_cut", "other_first", "other_second"]
+
+    def towards(side: str, places: str, back: str) -> Column:
+        """The words on one side of a cut with their places, which only the passage's own text needs,
+        and the next word on the other side."""
+        return F.struct(F.col(f"words.{side}").alias("words"), F.get(f"words.{back}", F.lit(0)).alias("back"),
+                        F.when(~F.col("name").startswith("other_"), F.col(f"words.{places}")).alias("places"))
+
     sides = (found.select(*passage, F.explode(F.array(*(
         F.struct(F.lit(name).alias("name"), F.col(f"{place}.row").alias("_row"), F.col(f"{place}.{at}").alias("at"))
         for name, (place, at) in cuts_of.items()))).alias("cut")).select(*passage, "cut.*")
         .join(around.withColumnRenamed("row", "_row"), ["_row", "at"])
+        .select(*passage, "name", F.when(F.col("name").isin(leftward), towards("before", "starts", "after"))
+                .otherwise(towards("after", "ends", "before")).alias("words"))
         .groupBy(*passage).agg(*(F.first(F.when(F.col("name") == name, F.col("words")), True).alias(name) for name in cuts_of)))
-    found = found.join(sides, passage)
-    types = {c: found.schema[c].dataType.simpleString() for c in ("doc_id", "keep_id")}
-    return found.mapInArrow(_move_ends, f"doc_id {types['doc_id']}, row long, start int, end int, n_words long, "
-                                        f"keep_id {types['keep_id']}, removed boolean")
+    begin, end = F.expr("left.second - left.first"), F.expr("right.stop - right.last")
+    left, right = F.col("to_left"), F.col("to_right")
+    return (found.join(sides, passage)
+            .withColumn("to_left", _reach("second", "first", begin)).withColumn("to_right", _reach("last", "stop", end))
+            .select("doc_id", "row", _place("second", "first", left, begin).alias("start"),
+                    _place("last", "stop", right, end).alias("end"),
+                    (F.col("right.last") + right - F.col("left.second") + left).cast("long").alias("n_words"),
+                    "keep_id", "removed"))
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, percent: int = 80,

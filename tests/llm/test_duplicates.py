@@ -136,6 +136,21 @@ def test_passages_stay_whole_around_phrases_of_other_documents(spark):
     assert all(r.n_words == 60 and r.keep_id == r.doc_id // 2 * 2 and r.removed == (r.doc_id % 2 == 1) for r in found)
 
 
+def test_texts_worked_through_together_keep_their_own_paragraphs():
+    rng = random.Random(8)
+    texts = ["", "é one", sentence(rng, 90), " \t", f"É {sentence(rng, 9)}\n", sentence(rng, 8), sentence(rng, 60)]
+    together = passages.Paragraphs(*texts)
+    keys = together.keys()
+    for i, text in enumerate(texts):
+        alone, own = passages.Paragraphs(text), together.text == i
+        assert (together.first[own] - together.begin[i]).tolist() == alone.first.tolist()
+        for name in ("size", "start", "end", "node"):
+            assert getattr(together, name)[own].tolist() == getattr(alone, name).tolist()
+        assert keys[own].tolist() == alone.keys().tolist()
+        assert [text[a:b].split() for a, b in zip(alone.start, alone.end, strict=True)] == [
+            text.split()[a:a + n] for a, n in zip(alone.first, alone.size, strict=True)]
+
+
 @pytest.mark.parametrize("small_group", [16, 2])
 def test_near_copies_of_a_paragraph_link_past_a_foreign_hub(spark, monkeypatch, small_group):
     """All paragraphs share one key, and the one with the smallest node is unlike the others."""
