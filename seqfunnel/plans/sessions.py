session_summary: shuffle the fields in use, not whole events

Symptom: telling resent rows apart held whole nested events in hash tables on both sides of the shuffle, which spilled once a scan task read a large file.
Evidence: on 10,151,300 events, 6 cores and a 2.5 GB heap, 8,233 MB spilled from memory (352 MB on disk), all of it before the first shuffle.
Fix: reduce each event to the fields in use and a digest, and deal rows by session and time slice. One sort then serves both dropping repeats and summing up sessions.
Effect: at 1 GB of input CPU 961 -> 617 s, shuffle 5.29 -> 1.07 GB, spill 2.79 -> 0.00 GB, read 0.76 -> 0.76 GB, longest task 56 -> 39 s, peak JVM execution memory of a task 872 -> 235 MB; at 6 GB of input CPU 4268 -> 2938 s, shuffle 31.52 -> 6.41 GB, spill 17.29 -> 0.00 GB, read 4.54 -> 4.54 GB, longest task 78 -> 53 s, peak JVM execution memory of a task 1174 -> 235 MB; with hot keys, at 1 GB of input CPU 806 -> 649 s, shuffle 5.24 -> 1.14 GB, spill 2.83 -> 0.00 GB, read 0.75 -> 0.75 GB, longest task 44 -> 39 s, peak JVM execution memory of a task 872 -> 235 MB.

@@ -17,8 +17,8 @@ from seqfunnel.functions.params import event_param, session_id, session_number
 from seqfunnel.functions.time import micros_to_ts, time_bucket, utc_day
 from seqfunnel.operators.funnel import BUCKET, DEFAULT_BUCKET_SECONDS, NAME, TS, USER
 from seqfunnel.operators.graph import connected_components
+from seqfunnel.operators.rows import row_digest
 from seqfunnel.operators.scan import idle_gap, segment_sequence
-from seqfunnel.schema import EVENT_COLUMNS
 from seqfunnel.sources.export import read_events
 
 SID = "ga_session_id"
@@ -116,18 +116,31 @@ def session_device_switches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per client and reported session: its span, landing and exit page, page views,
-    engagement and purchase. Resent rows count once; pages are addresses without parameters."""
-    rows = (read_events(spark, data_dir).withColumn(SID, session_id())
-            .where(F.col(USER).isNotNull() & F.col(SID).isNotNull()).dropDuplicates(EVENT_COLUMNS))
+    engagement and purchase. Resent rows count once; pages are addresses without parameters.
+
+    Only the fields in use are shuffled, with a digest of the event by which repeats are found.
+    Rows are dealt by session and time slice: most sessions are summed up where their repeats
+    are dropped, after a single sort, while a very long one is split over many tasks.
+    """
+    events = read_events(spark, data_dir)
     address = event_param("page_location", "string_value")
     page = F.substring_index(F.substring_index(address, "?", 1), "#", 1)
-    viewed = F.when((F.col(NAME) == "page_view") & F.col("page").isNotNull(), F.lit(True))
-    summary = rows.withColumn("page", page).groupBy(USER, SID).agg(
+    digest_a, digest_b = row_digest(events)
+    same_row = Window.partitionBy(USER, SID, BUCKET, "digest_a", "digest_b").orderBy(TS)
+    rows = (events.select(USER, session_id().alias(SID), time_bucket(TS, DEFAULT_BUCKET_SECONDS).alias(BUCKET),
+                          TS, NAME, F.when(F.col(NAME) == "page_view", page).alias("page"),
+                          event_param("engagement_time_msec").alias("engagement"),
+                          digest_a.alias("digest_a"), digest_b.alias("digest_b"))
+            .where(F.col(USER).isNotNull() & F.col(SID).isNotNull())
+            .repartition(USER, SID, BUCKET)
+            .withColumn("_nth", F.row_number().over(same_row)).where("_nth = 1"))
+    viewed = F.col("page").isNotNull()
+    summary = rows.groupBy(USER, SID).agg(
         F.min(TS).alias("_start"), F.max(TS).alias("_end"),
         F.min(F.when(viewed, F.struct(TS, "page")))["page"].alias("landing_page"),
         F.min(F.when(viewed, F.struct(-F.col(TS), F.col("page"))))["page"].alias("exit_page"),
         F.count(F.when(F.col(NAME) == "page_view", 1)).alias("page_views"),
-        F.sum(F.coalesce(event_param("engagement_time_msec"), F.lit(0))).alias("engagement_msec"),
+        F.sum(F.coalesce("engagement", F.lit(0))).alias("engagement_msec"),
         F.max(F.col(NAME) == "purchase").alias("purchased"))
     engaged = F.col("purchased") | (F.col("page_views") >= 2) | (F.col("_end") - F.col("_start") > TEN_SECONDS_MICROS)
     return summary.select(USER, SID, micros_to_ts("_start").alias("start_ts"), micros_to_ts("_end").alias("end_ts"),

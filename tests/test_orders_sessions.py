@@ -55,6 +55,26 @@ def test_session_summary(spark, folder):
                    4: (None, None, 0, 0, True, True)}
 
 
+def test_session_summary_of_odd_and_long_sessions(spark, folder):
+    def seen(t, name, sid, *more, user=U):
+        return event(user, at(t), name, params=[("ga_session_id", (None, sid, None, None)), *more])
+    shard, _, *rest = seen(1, "page_view", 2, page("/never"))
+    untimed = (shard, None, *rest)
+    rows = [seen(t, "page_view", 1, page(f"/{t}")) for t in (0, 0, 5_000, 5_000, 90_000)]  # resent rows far apart
+    rows += [untimed, untimed, seen(1, None, 3), seen(1, None, 3), seen(1, "scroll", 4, user=None)]
+    got = {r.ga_session_id: tuple(r)[4:] for r in sessions.session_summary(spark, folder(rows)).collect()}
+    assert got == {1: ("/0", "/90000", 3, 0, False, True), 2: ("/never", "/never", 1, 0, False, None),
+                   3: (None, None, 0, 0, None, None)}
+
+
+def test_session_summary_shuffles_no_whole_events(spark, folder):
+    found = sessions.session_summary(spark, folder([event(U, at(1), P, sid=1)]))
+    plan = found._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    dealt = next(i for i, line in enumerate(plan) if "RepartitionByExpression" in line)
+    assert not any("items#" in line or "event_params#" in line for line in plan[:dealt + 1])
+    assert not any("Aggregate" in line for line in plan[dealt:])
+
+
 def test_each_entry_step_has_its_own_funnel(spark, folder):
     rows = [event(U, at(t), n, [i]) for t, n, i in [
         (1, V, "a"), (2, S, "a"), (3, C, "a"), (4, P, "a"),  # a select between view and cart breaks only the first funnel
