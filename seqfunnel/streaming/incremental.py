@@ -23,7 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from seqfunnel.operators.funnel import DAY, ITEM, USER, count_steps, item_attempts, item_events, keep_best
@@ -171,12 +171,12 @@ def streaming_event_quality(spark: SparkSession, source: str, state_dir: str,
     staged_path = f"{state_dir}/quality_rows"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _overwrite(quality_rows(batch).withColumn(BATCH, F.lit(batch_id)), staged_path, "event_date", BATCH)
-        shards = _touched(batch, "event_date")
-        if not shards:
-            return
+        # The shards are noted while the rows are staged, as any further use of the batch reads its files again.
+        seen = Observation()
+        rows = quality_rows(batch).withColumn(BATCH, F.lit(batch_id))
+        _overwrite(rows.observe(seen, F.collect_set("event_date").alias("shards")), staged_path, "event_date", BATCH)
         staged = (spark.read.schema(STAGED_QUALITY_SCHEMA).parquet(staged_path)
-                  .where(F.col("event_date").isin(shards)))
+                  .where(F.col("event_date").isin(seen.get["shards"])))
         _overwrite(quality_report(staged), result_path, "event_date")
 
     run_stream(spark, source, state_dir, handle, files_per_batch)

@@ -118,6 +118,22 @@ def test_quality_stream_keeps_what_the_report_needs(spark, tmp_path):
     assert staged.count() == 3 and not {"items", "event_params"} & set(staged.columns)
 
 
+def test_quality_stream_reads_each_row_once(spark, small_dir, tmp_path, monkeypatch):
+    read, run = spark.sparkContext.accumulator(0), incremental.run_stream
+
+    @F.udf("string")
+    def counted(shard):
+        read.add(1)
+        return shard
+
+    monkeypatch.setattr(incremental, "run_stream", lambda *args: run(
+        *args, prepare=lambda events: events.withColumn("event_date", counted("event_date"))))
+    src = shard_folder(spark, small_dir, str(tmp_path))
+    got = incremental.streaming_event_quality(spark, src, str(tmp_path / "state"), str(tmp_path / "out"), files_per_batch=40)
+    assert same_rows(got, quality.event_quality_report(spark, small_dir))
+    assert read.value == read_events(spark, small_dir).count()
+
+
 def test_late_row_can_empty_a_day(spark, tmp_path):
     source = str(tmp_path / "shards")
 
